@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,9 +66,7 @@ def range_partitioned_table(
         F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
     )
     required = ts.isNotNull() & F.col("device_id").isNotNull()
-    seen = Observation("range_partitioned_table")
-    observed = raw.observe(seen, F.count_if(~required).alias("refused"))
-    typed = observed.where(required).select(
+    typed = raw.where(required).select(
         utc.alias("timestamp"),
         F.col("device_id").cast("string").alias("device_id"),
         "battery_state",
@@ -87,7 +85,9 @@ def range_partitioned_table(
     )
     ranged = guarded.repartitionByRange(F.col("part"), F.col("timestamp")).sortWithinPartitions("part", "timestamp")
     ranged.write.mode("overwrite").partitionBy("part").parquet(path)
-    refused = int(seen.get.get("refused", 0))
+    # A separate count: it reads only the two key columns, and unlike an
+    # observed metric it is not inflated by the range partitioner's sampling pass.
+    refused = raw.where(~required).count()
     back = raw.sparkSession.read.parquet(path).select(
         "timestamp", "device_id", "battery_state", "charger", "battery_level", "cpu_usage", "memory_free", "memory_used"
     )
