@@ -128,17 +128,27 @@ def _value_pairs(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
 
 
 def _screen(df: DataFrame, hi: int) -> list[T.StructField]:
-    """Columns that may have between 1 and ``hi`` distinct values, by a loose sketch-based screen.
-
-    The screen keeps every column whose estimate is at most ``2 * hi + 20``;
-    the sketch error (5% relative) is far below that margin, so no column with at
-    most ``hi`` values can be screened out.  Only these columns are counted
-    exactly.
+    """Columns that may have between 1 and ``hi`` distinct non-null values.
+
+    One aggregate pass hashes every non-null value into a 64-bucket bitmap
+    per column (``bit_or`` of a one-hot long).  A column with at most ``hi``
+    distinct values sets at most ``hi`` bits, so a column with more set bits
+    certainly has more than ``hi`` values and is screened out; the screen
+    never drops a candidate.  High-cardinality columns fill all 64 buckets.  Distinct native values and
+    distinct text values coincide for the flat types profiled here.  Only the
+    surviving columns are counted exactly.
     """
     fields = df.schema.fields
-    est = df.agg(*[F.approx_count_distinct(F.col(_q(f.name)).cast("string"), 0.05).alias(f"e{i}") for i, f in enumerate(fields)])
-    row = est.first()
-    return [f for i, f in enumerate(fields) if 1 <= row[f"e{i}"] <= 2 * hi + 20]
+    if hi >= 64:
+        return list(fields)
+    aggs = []
+    for i, f in enumerate(fields):
+        c = F.col(_q(f.name))
+        bucket = F.pmod(F.xxhash64(c), F.lit(64)).cast("int")
+        one_hot = F.when(c.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("bigint"), bucket))
+        aggs.append(F.bit_count(F.coalesce(F.bit_or(one_hot), F.lit(0).cast("bigint"))).alias(f"n{i}"))
+    counts = df.agg(*aggs).first()
+    return [f for i, f in enumerate(fields) if 1 <= counts[f"n{i}"] <= hi]
 
 
 def cluster_key_candidates(df: DataFrame, lo: int = 2, hi: int = 50) -> DataFrame:

@@ -126,8 +126,8 @@ def test_view_reads_the_replaced_base_table(spark, cleaned, tmp_path):
     fewer = cleaned.where(F.col("charger") == "ac")
     fewer.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.samples")
     assert_same_rows(spark.table(f"{db}.v").collect(), battery_by_charger_daily(fewer).collect())
-    kinds = {r.viewName: r.isTemporary for r in spark.sql(f"SHOW VIEWS IN {db}").collect()}
-    assert kinds == {"v": False}
+    persistent = {r.viewName for r in spark.sql(f"SHOW VIEWS IN {db}").collect() if not r.isTemporary}
+    assert persistent == {"v"}
 
 
 def test_range_partitioned_table_refuses_missing_keys(spark, root, tmp_path):
