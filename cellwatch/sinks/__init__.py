@@ -8,7 +8,7 @@ from cellwatch.sinks.files import (
     sorted_lookup_layout,
     write_parquet_overwrite,
 )
-from cellwatch.sinks.jdbc import create_index, jdbc_batched_append, jdbc_replace, read_jdbc
+from cellwatch.sinks.jdbc import create_index, jdbc_batched_append, jdbc_count, jdbc_replace, read_jdbc
 from cellwatch.sinks.tables import (
     create_or_replace_view,
     ctas_clustered,
@@ -25,6 +25,7 @@ __all__ = [
     "ctas_partitioned_clustered",
     "export_csv",
     "jdbc_batched_append",
+    "jdbc_count",
     "jdbc_replace",
     "materialize_daily_views",
     "publish_new_files",

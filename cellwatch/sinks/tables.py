@@ -19,23 +19,32 @@ def ctas_partitioned_clustered(
     name: str,
     partition: str = "date",
     cluster: Sequence[str] = ("battery_state", "charger"),
+    tie_break: Sequence[str] = ("timestamp",),
 ) -> DataFrame:
     """Create or replace table ``name`` with one folder per ``partition`` value, rows sorted by ``cluster`` inside.
 
-    Rows are range-partitioned on (partition, cluster...) so a day holding
-    many rows is split over several tasks and files, each covering a
-    contiguous range of the cluster keys.  A filter on ``partition`` reads
-    only the matching folders.  Returns the table.
+    Rows are range-partitioned on (partition, cluster..., tie_break...) so a
+    day, or one state and charger of a day, holding a large share of the rows
+    is split over several tasks and files by the high-cardinality
+    ``tie_break`` columns; each file covers a contiguous range of the cluster
+    keys.  A filter on ``partition`` reads only the matching folders.
+    Returns the table.
     """
-    keys = [F.col(partition), *[F.col(c) for c in cluster]]
+    keys = [F.col(partition), *[F.col(c) for c in cluster], *[F.col(c) for c in tie_break]]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     laid_out.write.mode("overwrite").partitionBy(partition).format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
-def ctas_clustered(df: DataFrame, name: str, cluster: Sequence[str] = ("brand",)) -> DataFrame:
-    """Create or replace the unpartitioned table ``name`` with rows stored in ``cluster`` order across and within files."""
-    keys = [F.col(c) for c in cluster]
+def ctas_clustered(
+    df: DataFrame, name: str, cluster: Sequence[str] = ("brand",), tie_break: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Create or replace the unpartitioned table ``name`` with rows stored in ``cluster`` order across and within files.
+
+    The ``tie_break`` columns let the range partitioner split one very common
+    cluster value over several files.
+    """
+    keys = [F.col(c) for c in [*cluster, *tie_break]]
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
