@@ -32,22 +32,20 @@ def parse_timestamp(text: str | Column) -> Column:
     """Parse ``YYYY-MM-DD[ T]HH:MM:SS[.ffffff][Z]`` into ``timestamp_ntz``.
 
     The value must name a real date and time (hour 0-23, minute and second
-    0-59); any other text, including null markers, gives null.
+    0-59); any other text, including null markers, gives null.  One regular
+    expression validates the shape; the fixed-width fields are then read by
+    position, so the parse costs one match per value.
     """
     t = _trimmed(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i)
-
-    matches = t.rlike(TIMESTAMP_PATTERN)
-    fraction = F.regexp_extract(t, TIMESTAMP_PATTERN, 7)
-    seconds = F.concat(part(6), F.when(fraction == "", F.lit("")).otherwise(fraction)).cast("decimal(8,6)")
-    valid_clock = (part(4).cast("int") <= 23) & (part(5).cast("int") <= 59) & (part(6).cast("int") <= 59)
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds,
-    )
-    return F.when(matches & valid_clock, built)
+    def field(start: int, length: int) -> Column:
+        return F.substring(t, start, length).try_cast("int")
+
+    fraction = F.translate(F.substring(t, 20, 8), "Z", "")
+    seconds = F.concat(F.substring(t, 18, 2), fraction).try_cast("decimal(8,6)")
+    valid_clock = (field(12, 2) <= 23) & (field(15, 2) <= 59) & (field(18, 2) <= 59)
+    built = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds)
+    return F.when(t.rlike(TIMESTAMP_PATTERN) & valid_clock, built)
 
 
 def cast_timestamp(text: str | Column) -> Column:

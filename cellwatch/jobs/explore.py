@@ -3,7 +3,9 @@
 Runs the file inventory of the dataset's root and, for each table, the schema,
 null profile, partition and cluster key candidates and top values, and
 returns them as one long report (``section``, ``table``, ``item``, ``detail``,
-``value``).  Every profile runs over the whole table.
+``value``).  Every profile runs over the whole table; the clustering
+candidates (at most one row per column) are computed once and reused for the
+top values.
 """
 
 from __future__ import annotations
@@ -48,8 +50,14 @@ def explore_dataset(
             parts.append(
                 _rows(partition_key_candidates(df, order_by), "partition_key", name, "column_name", "data_type", "first_value")
             )
-        parts.append(_rows(cluster_key_candidates(df), "cluster_key", name, "column_name", F.lit(None), "distinct_values"))
-        tops = top_values(df)
+        candidates = cluster_key_candidates(df).collect()
+        parts.append(
+            _rows(
+                spark.createDataFrame(candidates, "column_name string, distinct_values bigint"),
+                "cluster_key", name, "column_name", F.lit(None), "distinct_values",
+            )
+        )
+        tops = top_values(df, [r.column_name for r in candidates])
         parts.append(
             _rows(tops, "top_value", name, "column_name", F.concat_ws(":", F.col("rank").cast("string"), "value"), "count")
         )
