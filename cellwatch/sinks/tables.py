@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.session import session_conf
+
 
 def ctas_partitioned_clustered(
     df: DataFrame,
@@ -93,7 +95,10 @@ def range_partitioned_table(
         ),
     )
     ranged = guarded.repartitionByRange(F.col("part"), F.col("timestamp")).sortWithinPartitions("part", "timestamp")
-    ranged.write.mode("overwrite").partitionBy("part").parquet(path)
+    # Zoned timestamps default to INT96, which carries no min/max statistics;
+    # microsecond timestamps let readers skip row groups by time.
+    with session_conf(raw.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        ranged.write.mode("overwrite").partitionBy("part").parquet(path)
     # A separate count: it reads only the two key columns, and unlike an
     # observed metric it is not inflated by the range partitioner's sampling pass.
     refused = raw.where(~required).count()

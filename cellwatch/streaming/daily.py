@@ -77,8 +77,16 @@ def stream_battery_level_daily(
     return _start(state, output, checkpoint, available_now)
 
 
+_KEY_TYPES = {"date": "date", "charger": "string", "battery_state": "string"}
+_STATE_DDL = (
+    "device_id bigint, records bigint, level_sum double, level_n bigint, level_nan bigint, "
+    "uptime_sum bigint, uptime_n bigint, batch_id bigint"
+)
+
+
 def _latest_state(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    versions = spark.read.parquet(output)
+    schema = ", ".join(f"{k} {_KEY_TYPES[k]}" for k in keys) + ", " + _STATE_DDL
+    versions = spark.read.schema(schema).parquet(output)
     newest = versions.groupBy(*keys, "device_id").agg(F.max_by(F.struct(*[c for c in versions.columns if c not in (*keys, "device_id")]), "batch_id").alias("s"))
     return newest.select(*keys, "device_id", "s.*")
 

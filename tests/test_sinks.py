@@ -142,6 +142,9 @@ def test_range_partitioned_table_refuses_missing_keys(spark, root, tmp_path):
     assert len(months) == expected
     sample = back.where(F.col("device_id").isNotNull()).orderBy("timestamp").first()
     assert sample.timestamp is not None and isinstance(sample.device_id, str)
+    first_file = sorted(glob.glob(str(tmp_path / "monthly" / "part=*" / "*.parquet")))[0]
+    column = pq.ParquetFile(first_file).metadata.row_group(0).column(0)
+    assert column.physical_type == "INT64" and column.statistics.has_min_max
 
 
 def test_jdbc_round_trips(spark, root, cleaned):
