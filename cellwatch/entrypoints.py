@@ -193,11 +193,11 @@ FROM daily
 
 
 def materialize_daily_views(spark: SparkSession, root: str) -> DataFrame:
-    """Store both daily aggregates as tables in a fresh database; return the stored charger table."""
+    """Store both daily aggregates as tables in a fresh database, twice (a rerun replaces); return the stored charger table."""
     db, _ = work_database(spark, "dashboards")
-    charger, _level = table_sinks.materialize_daily_views(
-        tables.cleaned_samples(spark, root), f"`{db}`.battery_by_charger_daily", f"`{db}`.battery_level_daily"
-    )
+    names = (f"`{db}`.battery_by_charger_daily", f"`{db}`.battery_level_daily")
+    table_sinks.materialize_daily_views(tables.cleaned_samples(spark, root), *names)
+    charger, _level = table_sinks.materialize_daily_views(tables.cleaned_samples(spark, root), *names)
     return charger
 
 
