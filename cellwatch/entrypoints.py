@@ -270,9 +270,15 @@ FILTER_DATE_RANGE_SQL = CLEANED_SAMPLES_CTE + (
 
 
 def join_fact_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned samples joined to devices on the phone id, with brand and system version."""
+    """Cleaned samples joined to devices on the phone id, with brand and system version.
+
+    Phones sending at least 1% of the samples are joined through a broadcast
+    of their own device rows, so no task receives all of a hot phone's samples.
+    """
     cleaned = tables.cleaned_samples(spark, root).select("id", "device_id", "timestamp", "battery_state")
-    return _join_fact_dimension(cleaned, tables.devices(spark, root), dim_cols=("brand", "os_version"))
+    return _join_fact_dimension(
+        cleaned, tables.devices(spark, root), dim_cols=("brand", "os_version"), hot_key_share=0.01
+    )
 
 
 JOIN_FACT_DIMENSION_SQL = CLEANED_SAMPLES_CTE + (

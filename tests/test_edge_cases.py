@@ -123,3 +123,13 @@ def test_uptime_hours_rounds_exact_quotient(spark):
     rows = [(i, 1, T(2024, 1, 1), "Full", "ac", 1.0, s) for i, s in enumerate([5000, 5580, 6160])]
     out = daily.battery_level_daily(clean_samples(raw_frame(spark, rows))).collect()
     assert out[0].avg_uptime_hours == 1.6
+
+
+def test_hot_key_split_join_gives_the_same_rows(spark, samples, devices):
+    from cellwatch.operators.joins import hot_keys, join_fact_dimension
+
+    assert set(hot_keys(samples, "device_id", 0.2)) == {1, 2, 3}
+    plain = join_fact_dimension(samples, devices, dim_cols=("brand",))
+    split = join_fact_dimension(samples, devices, dim_cols=("brand",), hot_key_share=0.2)
+    assert_same_rows(split.collect(), plain.collect())
+    assert split.count() == 18
