@@ -31,8 +31,9 @@ def _relative(path_col: str, root: str) -> F.Column:
     anchor = _strip_scheme(root).rstrip("/") + "/"
     if anchor.startswith("//"):
         anchor = anchor[1:]
-    pos = F.instr(F.col(path_col), anchor)
-    return F.when(pos > 0, F.expr(f"substring({path_col}, instr({path_col}, '{anchor}') + {len(anchor)})"))
+    path = F.col(path_col)
+    pos = F.locate(anchor, path)
+    return F.when(pos > 0, path.substr(pos + F.lit(len(anchor)), F.length(path)))
 
 
 def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | None]:
