@@ -27,7 +27,7 @@ from cellwatch.jobs.explore import explore_dataset as _explore_dataset
 from cellwatch.operators import aggregates, filters, ordering, windows
 from cellwatch.operators.joins import join_fact_dimension as _join_fact_dimension
 from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rename as _project_rename
-from cellwatch.plans import brands, daily, landing
+from cellwatch.plans import activity, brands, daily, landing
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
 from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, clean_samples_schema, devices_schema
@@ -204,6 +204,27 @@ def materialize_daily_views(spark: SparkSession, root: str) -> DataFrame:
 MATERIALIZE_DAILY_VIEWS_SQL = daily.BATTERY_BY_CHARGER_DAILY_SQL
 
 
+def samples_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned samples with resent copies (equal sample id) kept once."""
+    return activity.samples_deduplicated(tables.cleaned_samples(spark, root))
+
+
+SAMPLES_DEDUPLICATED_SQL = activity.SAMPLES_DEDUPLICATED_SQL
+
+
+def device_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per phone and date: samples, first and last sample time, lowest and highest level."""
+    return activity.device_daily_activity(tables.cleaned_samples(spark, root))
+
+
+DEVICE_DAILY_ACTIVITY_SQL = activity.DEVICE_DAILY_ACTIVITY_SQL
+
+
+def landing_battery_by_charger_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily charger view over the typed text feed."""
+    return daily.landing_battery_by_charger_daily(landing.clean_landing_samples(tables.samples_landing(spark, root)))
+
+
 # ------------------------------------------------------------ relational building blocks
 
 

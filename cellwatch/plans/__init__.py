@@ -1,5 +1,6 @@
 """Domain queries over cleaned samples: brand rankings, daily views, dashboard tiles and typed text feeds."""
 
+from cellwatch.plans.activity import device_daily_activity, samples_deduplicated
 from cellwatch.plans.brands import brands_long_uptime, brands_low_battery
 from cellwatch.plans.daily import (
     approx_daily_unique_devices,
@@ -7,6 +8,7 @@ from cellwatch.plans.daily import (
     battery_level_daily,
     battery_level_trend,
     charger_state_mix,
+    landing_battery_by_charger_daily,
     level_and_uptime_by_state,
 )
 from cellwatch.plans.landing import clean_landing_samples, parse_landing_timestamps
@@ -20,6 +22,9 @@ __all__ = [
     "brands_low_battery",
     "charger_state_mix",
     "clean_landing_samples",
+    "device_daily_activity",
+    "landing_battery_by_charger_daily",
     "level_and_uptime_by_state",
     "parse_landing_timestamps",
+    "samples_deduplicated",
 ]

@@ -110,6 +110,16 @@ def level_and_uptime_by_state(samples: DataFrame) -> DataFrame:
     )
 
 
+def landing_battery_by_charger_daily(landing_clean: DataFrame) -> DataFrame:
+    """The daily charger view over the typed text feed (see :func:`battery_by_charger_daily`).
+
+    Text values are grouped as the feed stores them, so case and spacing
+    variants stay apart; comparing the result with the raw feed's view shows
+    how the two feeds differ day by day.
+    """
+    return battery_by_charger_daily(landing_clean)
+
+
 # DuckDB statement for battery_by_charger_daily.
 BATTERY_BY_CHARGER_DAILY_SQL = CLEANED_SAMPLES_CTE + f"""
 SELECT date, charger, battery_state, count(*) AS records,

@@ -94,3 +94,25 @@ def test_landing_feed_matches_python_parse(spark, sf_root):
     got = [tuple(r) for r in clean_landing_samples(tables.samples_landing(spark, sf_root)).collect()]
     key = repr
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_landing_daily_view_matches_python(spark, sf_root):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from cellwatch import entrypoints
+
+    groups = collections.defaultdict(lambda: [0, set(), []])
+    for r in pq.read_table(f"{sf_root}/samples_landing.parquet").to_pylist():
+        ts, dev = expected_timestamp(r["timestamp"]), expected_id(r["device_id"])
+        if ts is None or dev is None or r["charger"] is None or r["battery_state"] is None:
+            continue
+        g = groups[(ts.date(), r["charger"], r["battery_state"])]
+        g[0] += 1
+        g[1].add(dev)
+        level = expected_number(r["battery_level"])
+        if level is not None:
+            g[2].append(level)
+    got = {(r.date, r.charger, r.battery_state): (r.records, r.unique_devices) for r in entrypoints.landing_battery_by_charger_daily(spark, sf_root).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in groups.items()}

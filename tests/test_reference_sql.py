@@ -36,6 +36,8 @@ CASES = {
     "to_calendar_date": (E.to_calendar_date, E.TO_CALENDAR_DATE_SQL),
     "date_parts": (E.date_parts_query, E.DATE_PARTS_SQL),
     "seconds_to_hours": (E.seconds_to_hours_query, E.SECONDS_TO_HOURS_SQL),
+    "samples_deduplicated": (E.samples_deduplicated, E.SAMPLES_DEDUPLICATED_SQL),
+    "device_daily_activity": (E.device_daily_activity, E.DEVICE_DAILY_ACTIVITY_SQL),
 }
 
 # Ordered results: the row order is part of the answer.
