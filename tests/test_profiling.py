@@ -157,3 +157,41 @@ def test_load_progress(spark, tree, raw_root):
     assert [r.position for r in rows] == [1, 2, 3] and all(r.files == 3 for r in rows)
     total = pq.ParquetFile(f"{raw_root}/samples_raw.parquet").metadata.num_rows
     assert rows[-1].cumulative_rows == total
+
+
+def _order_key(v):
+    """The column's own order: numbers with NaN above all, false < true, strings by code point."""
+    if isinstance(v, bool):
+        return (0, int(v))
+    if isinstance(v, float) and math.isnan(v):
+        return (1, 0)
+    if isinstance(v, str):
+        return (0, v.encode("utf-8"))
+    return (0, v)
+
+
+def test_column_summary_matches_python(spark, raw_root, raw_columns):
+    rows = {r.column_name: r for r in P.column_summary(tables.samples_raw(spark, raw_root)).collect()}
+    for name, column in raw_columns.items():
+        values = [v for v in column if v is not None]
+        r = rows[name]
+        assert r.non_null == len(values), name
+        texts = [as_text(v) for v in values]
+        assert r.distinct_values == len(set(texts)), name
+        if not values:
+            assert r.top_value is None and r.min_value is None and r.max_value is None
+            continue
+        counts = {}
+        for v, t in zip(values, texts):
+            counts.setdefault(t, [0, v])[0] += 1
+        best = max(n for n, _ in counts.values())
+        top = min((v for n, v in counts.values() if n == best), key=_order_key)
+        assert r.top_value == as_text(top), name
+        assert r.min_value == as_text(min(values, key=_order_key)), name
+        assert r.max_value == as_text(max(values, key=_order_key)), name
+        numeric = all(isinstance(v, int | float) and not isinstance(v, bool) for v in values)
+        if numeric:
+            expected = sum(values) / len(values)
+            assert (math.isnan(expected) and math.isnan(r.mean)) or math.isclose(r.mean, expected, rel_tol=1e-9), name
+        else:
+            assert r.mean is None, name
