@@ -195,3 +195,23 @@ def test_column_summary_matches_python(spark, raw_root, raw_columns):
             assert (math.isnan(expected) and math.isnan(r.mean)) or math.isclose(r.mean, expected, rel_tol=1e-9), name
         else:
             assert r.mean is None, name
+
+
+def test_profiles_on_made_up_odd_rows(spark):
+    # Made-up rows: an all-null column, NaN, a blank string and case variants.
+    rows = [
+        (3, None, float("nan"), "a", dt.datetime(2023, 1, 2, 3, 4, 5)),
+        (1, None, 1.5, "A", None),
+        (2, None, 1.5, " ", dt.datetime(2023, 1, 1)),
+        (2, None, None, "a", dt.datetime(2023, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, empty_time string, level double, label string, created timestamp_ntz")
+    nulls = {r.column_name: r.null_pct for r in P.null_profile(df).collect()}
+    assert nulls == {"empty_time": 100.0, "level": 50.0, "created": 25.0}
+    firsts = {r.column_name: r.first_value for r in P.partition_key_candidates(df, "id").collect()}
+    assert firsts == {"empty_time": "N/A", "created": "2023-01-01 00:00:00"}
+    clusters = {r.column_name: r.distinct_values for r in P.cluster_key_candidates(df).collect()}
+    assert clusters == {"id": 3, "level": 2, "label": 3, "created": 2}
+    tops = {(r["column_name"], r["rank"]): (r["value"], r["count"]) for r in P.top_values(df).collect()}
+    assert tops[("label", 1)] == ("a", 2) and tops[("label", 2)] == (" ", 1) and tops[("label", 3)] == ("A", 1)
+    assert tops[("level", 1)] == ("1.5", 2) and tops[("level", 2)] == ("NaN", 1)
