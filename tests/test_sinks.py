@@ -50,7 +50,14 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     assert_same_rows(FS.read_csv(spark, out, devices_schema()).collect(), rows)
 
 
-def test_sorted_lookup_layout_has_disjoint_file_ranges(spark, cleaned, tmp_path):
+def physical_plan(df, capsys) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_sorted_lookup_layout_has_disjoint_file_ranges(spark, cleaned, tmp_path, capsys):
     out = str(tmp_path / "lookup")
     FS.sorted_lookup_layout(cleaned, out, partitions=4)
     ranges = []
@@ -73,13 +80,13 @@ def test_sorted_lookup_layout_has_disjoint_file_ranges(spark, cleaned, tmp_path)
     back = spark.read.parquet(out)
     assert_same_rows(back.select(*CLEAN_SAMPLE_NAMES).collect(), cleaned.collect())
     one = back.where((F.col("battery_state") == "Charging") & (F.col("timestamp") < dt.datetime(2023, 5, 1)))
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "battery_state" in plan
+    plan = physical_plan(one, capsys)
+    assert "PushedFilters" in plan and "EqualTo(battery_state,Charging)" in plan
     expected = cleaned.where((F.col("battery_state") == "Charging") & (F.col("timestamp") < dt.datetime(2023, 5, 1)))
     assert_same_rows(one.select(*CLEAN_SAMPLE_NAMES).collect(), expected.collect())
 
 
-def test_partitioned_table_prunes_and_replaces(spark, cleaned, tmp_path):
+def test_partitioned_table_prunes_and_replaces(spark, cleaned, tmp_path, capsys):
     db = "t_ctas"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path}/db'")
     TS.ctas_partitioned_clustered(cleaned, f"{db}.samples")
@@ -89,8 +96,8 @@ def test_partitioned_table_prunes_and_replaces(spark, cleaned, tmp_path):
     folders = [d for d in os.listdir(tmp_path / "db" / "samples") if d.startswith("date=")]
     assert len(folders) == len(dates)
     one_day = table.where(F.col("date") == dt.date(2023, 4, 2))
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "2023-04-02" in plan
+    plan = physical_plan(one_day, capsys)
+    assert "PartitionFilters: [isnotnull(date" in plan and "2023-04-02" in plan
     for folder in folders:
         for f in glob.glob(str(tmp_path / "db" / "samples" / folder / "*.parquet")):
             rows = pq.read_table(f, columns=["battery_state", "charger"]).to_pylist()
