@@ -1,4 +1,4 @@
-"""Column contracts of the telemetry tables.
+"""Column layouts of the telemetry tables.
 
 The raw sample table has 38 columns; cleaning adds four calendar columns and
 renames four measures, giving 42.  Declared schemas are used wherever a reader

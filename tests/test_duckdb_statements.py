@@ -47,7 +47,7 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, sf_root, name):
+def test_matches_duckdb_statement(spark, duck, sf_root, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, sf_root).collect(), duck.sql(sql).fetchall())
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows
-from tests.test_reference_sql import CASES
+from tests.test_duckdb_statements import CASES
 
 ODD_CASES = [
     "clean_samples", "brands_low_battery", "brands_long_uptime", "battery_by_charger_daily", "battery_level_daily",
