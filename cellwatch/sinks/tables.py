@@ -8,6 +8,7 @@ replaces its table in full, so a rerun leaves the same content.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cellwatch.session import session_conf
 
+log = logging.getLogger(__name__)
+
 
 def ctas_partitioned_clustered(
     df: DataFrame,
@@ -102,6 +105,7 @@ def range_partitioned_table(
     # A separate count: it reads only the two key columns, and unlike an
     # observed metric it is not inflated by the range partitioner's sampling pass.
     refused = raw.where(~required).count()
+    log.info("%s: refused %d rows without timestamp or device_id", path, refused)
     back = raw.sparkSession.read.parquet(path).select(
         "timestamp", "device_id", "battery_state", "charger", "battery_level", "cpu_usage", "memory_free", "memory_used"
     )
