@@ -127,6 +127,19 @@ def _value_pairs(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     return df.select(F.explode(cells).alias("c")).select("c.*").where(F.col("value").isNotNull())
 
 
+def _text_cells(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """(k, value) for every non-null cell of ``fields``: k is the field's index, value its text."""
+    cells = F.array(
+        *[F.struct(F.lit(i).alias("k"), F.col(_q(f.name)).cast("string").alias("value")) for i, f in enumerate(fields)]
+    )
+    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
+
+
+def _with_names(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return df.withColumn("column_name", F.element_at(names, F.col("k") + 1))
+
+
 def _screen(df: DataFrame, hi: int) -> list[T.StructField]:
     """Columns that may have between 1 and ``hi`` distinct non-null values.
 
@@ -156,9 +169,9 @@ def cluster_key_candidates(df: DataFrame, lo: int = 2, hi: int = 50) -> DataFram
     fields = _screen(df, hi)
     if not fields:
         return _spark(df).createDataFrame([], "column_name string, distinct_values bigint")
-    pairs = _value_pairs(df, fields).select("column_name", "value").distinct()
-    counted = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    return counted.where(F.col("distinct_values").between(lo, hi))
+    counted = _text_cells(df, fields).distinct().groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
+    kept = counted.where(F.col("distinct_values").between(lo, hi))
+    return _with_names(kept, fields).select("column_name", "distinct_values")
 
 
 def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 3, lo: int = 2, hi: int = 50) -> DataFrame:
@@ -173,15 +186,13 @@ def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 3, lo:
         fields = [df.schema[c] for c in cols]
     if not fields:
         return _spark(df).createDataFrame([], "column_name string, rank int, value string, count bigint")
-    counts = _value_pairs(df, fields).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = _text_cells(df, fields).groupBy("k", "value").agg(F.count(F.lit(1)).alias("count"))
+    by_column = Window.partitionBy("k")
     if cols is None:
-        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-        keep = sizes.where(F.col("n").between(lo, hi)).select("column_name")
-        counts = counts.join(keep, "column_name", "left_semi")
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value")))
-    )
-    return ranked.where(F.col("rank") <= k).select("column_name", F.col("rank").cast("int"), "value", "count")
+        counts = counts.withColumn("n", F.count(F.lit(1)).over(by_column)).where(F.col("n").between(lo, hi))
+    ranked = counts.withColumn("rank", F.row_number().over(by_column.orderBy(F.col("count").desc(), F.col("value"))))
+    top = ranked.where(F.col("rank") <= k)
+    return _with_names(top, fields).select("column_name", F.col("rank").cast("int"), "value", "count")
 
 
 def column_summary(df: DataFrame) -> DataFrame:
