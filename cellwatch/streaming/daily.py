@@ -8,6 +8,12 @@ folder if the batch is retried, so each batch lands exactly once.  Reading
 keeps the newest version of each state row and rolls them up to the daily
 result: records are summed, phones counted once, means taken from the sums.
 
+Every ``snapshot_every`` batches the stream also writes the newest version of
+every state row as a snapshot (``_snapshots/upto=N``, again overwritten on
+retry).  A reader starts from the newest committed snapshot and reads only the
+batch folders after it, which partition pruning selects, so reading costs the
+state size plus recent changes, not the whole history of changes.
+
 No watermark is set, so rows weeks late or with reset clocks still count.  The
 state grows with the number of (day, state, phone) combinations; for very
 long histories use the RocksDB state store provider.
@@ -46,9 +52,21 @@ def _phone_state(cleaned: DataFrame, keys: Sequence[str], required: Sequence[str
     )
 
 
-def _start(state: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    state: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool,
+    keys: Sequence[str],
+    snapshot_every: int | None,
+) -> StreamingQuery:
+    root = output.rstrip("/")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            newest = _latest_state(batch.sparkSession, root, keys, upto=batch_id)
+            newest.drop("batch_id").write.mode("overwrite").parquet(f"{root}/_snapshots/upto={batch_id}")
 
     writer = (
         state.writeStream.outputMode("update")
@@ -60,21 +78,33 @@ def _start(state: DataFrame, output: str, checkpoint: str, available_now: bool)
 
 
 def stream_battery_by_charger_daily(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    available_now: bool = True,
+    snapshot_every: int | None = 20,
 ) -> StreamingQuery:
     """Start the stream keeping the daily charger and battery state aggregate; read it with :func:`read_charger_daily_state`."""
     cleaned = clean_samples(raw_sample_stream(spark, source, pattern))
     state = _phone_state(cleaned, CHARGER_KEYS, ("charger", "battery_state"))
-    return _start(state, output, checkpoint, available_now)
+    return _start(state, output, checkpoint, available_now, CHARGER_KEYS, snapshot_every)
 
 
 def stream_battery_level_daily(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    available_now: bool = True,
+    snapshot_every: int | None = 20,
 ) -> StreamingQuery:
     """Start the stream keeping the daily battery level aggregate; read it with :func:`read_level_daily_state`."""
     cleaned = clean_samples(raw_sample_stream(spark, source, pattern))
     state = _phone_state(cleaned, LEVEL_KEYS, ("battery_level", "battery_state"))
-    return _start(state, output, checkpoint, available_now)
+    return _start(state, output, checkpoint, available_now, LEVEL_KEYS, snapshot_every)
 
 
 _KEY_TYPES = {"date": "date", "charger": "string", "battery_state": "string"}
@@ -84,10 +114,37 @@ _STATE_DDL = (
 )
 
 
-def _latest_state(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"{k} {_KEY_TYPES[k]}" for k in keys) + ", " + _STATE_DDL
-    versions = spark.read.schema(schema).parquet(output)
-    newest = versions.groupBy(*keys, "device_id").agg(F.max_by(F.struct(*[c for c in versions.columns if c not in (*keys, "device_id")]), "batch_id").alias("s"))
+def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    """Batch id of the newest committed snapshot (at most ``upto``), from the snapshot folder listing."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/_snapshots")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    ids = listing.select(F.regexp_extract("path", r"/upto=(\d+)/", 1).cast("bigint").alias("upto")).where(
+        F.col("upto").isNotNull()
+    )
+    if upto is not None:
+        ids = ids.where(F.col("upto") <= upto)
+    return ids.agg(F.max("upto")).first()[0]
+
+
+def _latest_state(spark: SparkSession, output: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    root = output.rstrip("/")
+    key_ddl = ", ".join(f"{k} {_KEY_TYPES[k]}" for k in keys)
+    versions = spark.read.schema(f"{key_ddl}, {_STATE_DDL}").parquet(root)
+    snapshot = _newest_snapshot(spark, root, upto)
+    if snapshot is not None:
+        versions = versions.where(F.col("batch_id") > snapshot)
+        base = spark.read.schema(f"{key_ddl}, {_STATE_DDL.replace(', batch_id bigint', '')}").parquet(
+            f"{root}/_snapshots/upto={snapshot}"
+        )
+        versions = versions.unionByName(base.withColumn("batch_id", F.lit(snapshot).cast("bigint")))
+    if upto is not None:
+        versions = versions.where(F.col("batch_id") <= upto)
+    state_cols = [c for c in versions.columns if c not in (*keys, "device_id", "batch_id")]
+    newest = versions.groupBy(*keys, "device_id").agg(F.max_by(F.struct(*state_cols), "batch_id").alias("s"))
     return newest.select(*keys, "device_id", "s.*")
 
 

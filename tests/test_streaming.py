@@ -50,8 +50,8 @@ def test_clean_stream_survives_restart(spark, root, tmp_path):
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
 
 
-@pytest.mark.parametrize("kind", ["charger", "level"])
-def test_daily_stream_counts_late_rows_once(spark, root, tmp_path, kind):
+@pytest.mark.parametrize("kind,snapshot_every", [("charger", 20), ("level", 20), ("charger", 1), ("level", 2)])
+def test_daily_stream_counts_late_rows_once(spark, root, tmp_path, kind, snapshot_every):
     src = tmp_path / "src"
     src.mkdir()
     waves = split_files(root, src, 3)
@@ -60,8 +60,25 @@ def test_daily_stream_counts_late_rows_once(spark, root, tmp_path, kind):
     read = SD.read_charger_daily_state if kind == "charger" else SD.read_level_daily_state
     for w in range(3):
         write_wave(waves[w])
-        start(spark, str(src), out, ckpt).awaitTermination()
-    start(spark, str(src), out, ckpt).awaitTermination()
+        start(spark, str(src), out, ckpt, snapshot_every=snapshot_every).awaitTermination()
+    start(spark, str(src), out, ckpt, snapshot_every=snapshot_every).awaitTermination()
     cleaned = clean_samples(tables.samples_raw(spark, root))
     expected = battery_by_charger_daily(cleaned) if kind == "charger" else battery_level_daily(cleaned, ordered=False)
     assert_same_rows(read(spark, out).collect(), expected.collect())
+
+
+def test_reader_starts_from_the_newest_snapshot(spark, root, tmp_path, capsys):
+    import os
+
+    src = tmp_path / "src"
+    src.mkdir()
+    waves = split_files(root, src, 3)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for w in range(3):
+        write_wave(waves[w])
+        SD.stream_battery_level_daily(spark, str(src), out, ckpt, snapshot_every=1).awaitTermination()
+    assert sorted(os.listdir(tmp_path / "out" / "_snapshots")) == ["upto=1", "upto=2"]
+    capsys.readouterr()
+    SD.read_level_daily_state(spark, out).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "(batch_id#" in plan and "> 2)" in plan
