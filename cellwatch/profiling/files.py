@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.sources.parquet import list_files
 
-FOOTER_SCHEMA = "path string, readable boolean, columns int, column_names array<string>, rows bigint"
+FOOTER_SCHEMA = "path string, length bigint, readable boolean, columns int, column_names array<string>, rows bigint"
 
 
 def _strip_scheme(root: str) -> str:
@@ -55,19 +55,19 @@ def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | N
 
 
 def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "length", "readable", "columns", "column_names", "rows"]
     for batch in batches:
         rows = []
-        for path in batch["path"]:
+        for path, length in zip(batch["path"], batch["length"]):
             readable, ncols, names, nrows = _read_footer(path)
-            rows.append({"path": path, "readable": readable, "columns": ncols, "column_names": names, "rows": nrows})
-        yield pd.DataFrame(rows, columns=["path", "readable", "columns", "column_names", "rows"])
+            rows.append([path, length, readable, ncols, names, nrows])
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def parquet_footers(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """One row per ``*.parquet`` file under ``root``: path, length, readable, columns, column_names, rows."""
     files = list_files(spark, root, pattern="*.parquet", recursive=recursive)
-    footers = files.select("path").mapInPandas(_footers, FOOTER_SCHEMA)
-    return files.join(footers, "path", "left")
+    return files.mapInPandas(_footers, FOOTER_SCHEMA)
 
 
 def file_inventory(spark: SparkSession, root: str, limit: int | None = 30) -> DataFrame:
