@@ -27,7 +27,7 @@ from cellwatch.jobs.explore import explore_dataset as _explore_dataset
 from cellwatch.operators import aggregates, filters, ordering, windows
 from cellwatch.operators.joins import join_fact_dimension as _join_fact_dimension
 from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rename as _project_rename
-from cellwatch.plans import activity, brands, daily, landing
+from cellwatch.plans import activity, brands, daily, discharge, landing
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
 from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, clean_samples_schema, devices_schema
@@ -108,6 +108,14 @@ def brands_long_uptime(spark: SparkSession, root: str) -> DataFrame:
 BRANDS_LONG_UPTIME_SQL = brands.BRANDS_LONG_UPTIME_SQL
 
 
+def brand_discharge_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: phones, pairs of consecutive discharging samples at most an hour apart, mean percent lost per hour."""
+    return discharge.brand_discharge_rate(tables.cleaned_samples(spark, root), tables.devices(spark, root))
+
+
+BRAND_DISCHARGE_RATE_SQL = discharge.BRAND_DISCHARGE_RATE_SQL
+
+
 # ------------------------------------------------------------ daily views and tiles
 
 

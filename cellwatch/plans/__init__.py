@@ -2,6 +2,7 @@
 
 from cellwatch.plans.activity import device_daily_activity, samples_deduplicated
 from cellwatch.plans.brands import brands_long_uptime, brands_low_battery
+from cellwatch.plans.discharge import brand_discharge_rate
 from cellwatch.plans.daily import (
     approx_daily_unique_devices,
     battery_by_charger_daily,
@@ -18,6 +19,7 @@ __all__ = [
     "battery_by_charger_daily",
     "battery_level_daily",
     "battery_level_trend",
+    "brand_discharge_rate",
     "brands_long_uptime",
     "brands_low_battery",
     "charger_state_mix",

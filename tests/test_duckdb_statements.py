@@ -38,6 +38,7 @@ CASES = {
     "seconds_to_hours": (E.seconds_to_hours_query, E.SECONDS_TO_HOURS_SQL),
     "samples_deduplicated": (E.samples_deduplicated, E.SAMPLES_DEDUPLICATED_SQL),
     "device_daily_activity": (E.device_daily_activity, E.DEVICE_DAILY_ACTIVITY_SQL),
+    "brand_discharge_rate": (E.brand_discharge_rate, E.BRAND_DISCHARGE_RATE_SQL),
 }
 
 # Ordered results: the row order is part of the answer.

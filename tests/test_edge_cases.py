@@ -133,3 +133,21 @@ def test_hot_key_split_join_gives_the_same_rows(spark, samples, devices):
     split = join_fact_dimension(samples, devices, dim_cols=("brand",), hot_key_share=0.2)
     assert_same_rows(split.collect(), plain.collect())
     assert split.count() == 18
+
+
+def test_discharge_pairs_across_bucket_edges(spark, devices):
+    from cellwatch.plans.discharge import brand_discharge_rate
+
+    # Made-up discharging samples of phone 1 (brand Acme): pairs straddle the 10:00 bucket edge.
+    rows = [
+        (1, 1, T(2024, 3, 1, 9, 50), "Discharging", "unplugged", 50.0, 1),
+        (2, 1, T(2024, 3, 1, 10, 20), "Discharging", "unplugged", 49.0, 1),
+        (3, 1, T(2024, 3, 1, 10, 50), "Discharging", "unplugged", 47.0, 1),
+        (3, 1, T(2024, 3, 1, 10, 50), "Discharging", "unplugged", 47.0, 1),
+        (4, 1, T(2024, 3, 1, 12, 0), "Discharging", "unplugged", 40.0, 1),
+        (5, 1, T(2024, 3, 1, 12, 30), "Charging", "ac", 60.0, 1),
+        (6, 1, T(2024, 3, 1, 12, 45), "Discharging", "unplugged", 39.0, 1),
+    ]
+    out = brand_discharge_rate(clean_samples(raw_frame(spark, rows)), devices).collect()
+    # Pairs: 9:50->10:20 (2/h), 10:20->10:50 (4/h), 12:00->12:45 (4/3 per h); 10:50->12:00 is over an hour.
+    assert [tuple(r) for r in out] == [("Acme", 1, 3, round((2 + 4 + 4 / 3) / 3, 2))]
