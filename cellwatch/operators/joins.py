@@ -9,7 +9,8 @@ Adaptive execution splits such partitions at run time, and
 ``hot_key_share`` splits them explicitly: keys holding at least that share of
 the fact rows (so at most ``1 / hot_key_share`` keys) are joined through a
 broadcast of only their dimension rows, and the remaining keys through the
-ordinary join.
+ordinary join.  The broadcast side is counted first and broadcast only under
+``max_broadcast_rows``; above it the hot keys take the ordinary join too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def join_fact_dimension(
     fact_key: str = "device_id",
     dim_key: str = "id",
     hot_key_share: float | None = None,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Inner equi-join ``samples.fact_key = devices.dim_key``.
 
@@ -55,10 +57,10 @@ def join_fact_dimension(
     if hot_key_share is None:
         return samples.join(dim, samples[fact_key] == dim["__dim_key"], "inner").drop("__dim_key")
     hot = hot_keys(samples, fact_key, hot_key_share)
-    if not hot:
+    hot_dim = dim.where(F.col("__dim_key").isin(hot)) if hot else None
+    if not hot or hot_dim.count() > max_broadcast_rows:
         return samples.join(dim, samples[fact_key] == dim["__dim_key"], "inner").drop("__dim_key")
     is_hot = F.col(fact_key).isin(hot)
-    hot_dim = dim.where(F.col("__dim_key").isin(hot))
     hot_part = samples.where(is_hot).join(F.broadcast(hot_dim), F.col(fact_key) == F.col("__dim_key"), "inner")
     cold_part = samples.where(~is_hot).join(
         dim.where(~F.col("__dim_key").isin(hot)), F.col(fact_key) == F.col("__dim_key"), "inner"
