@@ -84,11 +84,17 @@ def clean_landing_samples(spark: SparkSession, root: str) -> DataFrame:
     return landing.clean_landing_samples(tables.samples_landing(spark, root))
 
 
+CLEAN_LANDING_SAMPLES_SQL = landing.CLEAN_LANDING_SAMPLES_SQL
+
+
 def cast_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Every text-feed row with its stored timestamp text and the parsed timestamp (null when invalid)."""
     return landing.parse_landing_timestamps(tables.samples_landing(spark, root))
 
 
+CAST_TIMESTAMP_SQL = landing.PARSE_LANDING_TIMESTAMPS_SQL
+
+
 # ------------------------------------------------------------ brand rankings
 
 
@@ -233,6 +239,9 @@ def landing_battery_by_charger_daily(spark: SparkSession, root: str) -> DataFram
     return daily.landing_battery_by_charger_daily(landing.clean_landing_samples(tables.samples_landing(spark, root)))
 
 
+LANDING_BATTERY_BY_CHARGER_DAILY_SQL = daily.landing_battery_by_charger_daily_sql()
+
+
 # ------------------------------------------------------------ relational building blocks
 
 

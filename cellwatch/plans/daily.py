@@ -163,6 +163,19 @@ FROM daily WHERE date BETWEEN DATE '2023-04-01' AND DATE '2023-06-30'
 ORDER BY date, battery_state
 """
 
+def landing_battery_by_charger_daily_sql() -> str:
+    """DuckDB statement for landing_battery_by_charger_daily over the view samples_landing."""
+    from cellwatch.plans.landing import CLEAN_LANDING_SAMPLES_SQL
+
+    return f"""
+WITH typed AS ({CLEAN_LANDING_SAMPLES_SQL})
+SELECT date, charger, battery_state, count(*) AS records, COUNT(DISTINCT device_id) AS unique_devices,
+       {rounded_mean_sql("battery_level", 2)} AS avg_battery_level
+FROM typed WHERE charger IS NOT NULL AND battery_state IS NOT NULL
+GROUP BY date, charger, battery_state
+"""
+
+
 # DuckDB statement for level_and_uptime_by_state.
 LEVEL_AND_UPTIME_BY_STATE_SQL = CLEANED_SAMPLES_CTE + f"""
 SELECT battery_state,

@@ -55,3 +55,45 @@ def clean_landing_samples(landing: DataFrame) -> DataFrame:
         "memory_used",
         "network_type",
     )
+
+
+# DuckDB text: the parsed timestamp of the trimmed text ``s`` (null unless it has the accepted shape and is real).
+_PARSED_TIMESTAMP_SQL = r"""CASE WHEN regexp_full_match(coalesce(s, ''), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+   AND CAST(substr(s, 12, 2) AS INT) <= 23 AND CAST(substr(s, 15, 2) AS INT) <= 59
+   AND CAST(substr(s, 18, 2) AS INT) <= 59
+  THEN try(make_timestamp(CAST(substr(s, 1, 4) AS BIGINT), CAST(substr(s, 6, 2) AS BIGINT),
+       CAST(substr(s, 9, 2) AS BIGINT), CAST(substr(s, 12, 2) AS BIGINT), CAST(substr(s, 15, 2) AS BIGINT),
+       CAST(substr(s, 18, 2) AS DOUBLE)))
+       + to_microseconds(CAST(rpad(coalesce(nullif(replace(replace(substr(s, 21), 'Z', ''), '.', ''), ''), '0'), 6, '0') AS BIGINT))
+  END"""
+
+
+def _number_sql(col: str) -> str:
+    t = f"trim({col}, ' ')"
+    return (
+        rf"CASE WHEN regexp_full_match(coalesce({t}, ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+# DuckDB statement for parse_landing_timestamps over the view samples_landing.
+PARSE_LANDING_TIMESTAMPS_SQL = f"""
+WITH t AS (SELECT id, "timestamp" AS timestamp_text, trim("timestamp", ' ') AS s FROM samples_landing)
+SELECT id, timestamp_text, {_PARSED_TIMESTAMP_SQL} AS "timestamp" FROM t
+"""
+
+# DuckDB statement for clean_landing_samples over the view samples_landing.
+CLEAN_LANDING_SAMPLES_SQL = f"""
+WITH t AS (SELECT *, trim("timestamp", ' ') AS s, trim(device_id, ' ') AS d FROM samples_landing),
+p AS (
+  SELECT {_PARSED_TIMESTAMP_SQL} AS ts,
+         CASE WHEN regexp_full_match(coalesce(d, ''), '[0-9]+') THEN TRY_CAST(d AS BIGINT) END AS dev,
+         battery_state, charger, {_number_sql("battery_level")} AS battery_level, {_number_sql("cpu_usage")} AS cpu_usage,
+         {_number_sql("memory_free")} AS memory_free, {_number_sql("memory_used")} AS memory_used, network_type
+  FROM t
+)
+SELECT ts AS "timestamp", CAST(ts AS DATE) AS date, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       CAST(hour(ts) AS INTEGER) AS hour, dev AS device_id, battery_state, charger, battery_level, cpu_usage,
+       memory_free, memory_used, network_type
+FROM p WHERE ts IS NOT NULL AND dev IS NOT NULL
+"""

@@ -39,6 +39,9 @@ CASES = {
     "samples_deduplicated": (E.samples_deduplicated, E.SAMPLES_DEDUPLICATED_SQL),
     "device_daily_activity": (E.device_daily_activity, E.DEVICE_DAILY_ACTIVITY_SQL),
     "brand_discharge_rate": (E.brand_discharge_rate, E.BRAND_DISCHARGE_RATE_SQL),
+    "clean_landing_samples": (E.clean_landing_samples, E.CLEAN_LANDING_SAMPLES_SQL),
+    "cast_timestamp": (E.cast_timestamp, E.CAST_TIMESTAMP_SQL),
+    "landing_battery_by_charger_daily": (E.landing_battery_by_charger_daily, E.LANDING_BATTERY_BY_CHARGER_DAILY_SQL),
 }
 
 # Ordered results: the row order is part of the answer.

@@ -13,7 +13,8 @@ ODD_CASES = [
     "clean_samples", "brands_low_battery", "brands_long_uptime", "battery_by_charger_daily", "battery_level_daily",
     "charger_state_mix", "battery_level_trend", "round_metric", "reaggregate", "join_fact_dimension",
     "group_count_distinct", "top_k", "filter_threshold", "filter_non_empty", "samples_deduplicated",
-    "device_daily_activity", "brand_discharge_rate",
+    "device_daily_activity", "brand_discharge_rate", "clean_landing_samples", "cast_timestamp",
+    "landing_battery_by_charger_daily",
 ]
 
 
