@@ -30,7 +30,7 @@ from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rena
 from cellwatch.plans import activity, brands, daily, discharge, landing
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
-from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, clean_samples_schema, devices_schema
+from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, RAW_SAMPLE_COLUMNS, clean_samples_schema, devices_schema
 from cellwatch.session import work_database, work_dir
 from cellwatch.sinks import files as file_sinks
 from cellwatch.sinks import jdbc as jdbc_sinks
@@ -437,26 +437,41 @@ def describe_schema(spark: SparkSession, root: str) -> DataFrame:
     return profile.describe_schema(tables.samples_raw(spark, root))
 
 
+DESCRIBE_SCHEMA_SQL = profile.describe_schema_sql(RAW_SAMPLE_COLUMNS)
+
+
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Percent missing (null, or NaN in doubles) per raw sample column, largest first."""
     return profile.null_profile(tables.samples_raw(spark, root))
 
 
+NULL_PROFILE_SQL = profile.null_profile_sql(RAW_SAMPLE_COLUMNS)
+
+
 def partition_key_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Raw sample columns named like time, with type and the first non-null value by id."""
     return profile.partition_key_candidates(tables.samples_raw(spark, root), order_by="id")
 
 
+PARTITION_KEY_CANDIDATES_SQL = profile.partition_key_candidates_sql(RAW_SAMPLE_COLUMNS)
+
+
 def cluster_key_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Raw sample columns with 2 to 50 distinct non-null values, and that count."""
     return profile.cluster_key_candidates(tables.samples_raw(spark, root))
 
 
+CLUSTER_KEY_CANDIDATES_SQL = profile.cluster_key_candidates_sql(RAW_SAMPLE_COLUMNS)
+
+
 def top_values(spark: SparkSession, root: str) -> DataFrame:
     """The 3 most frequent values of each raw clustering candidate column."""
     return profile.top_values(tables.samples_raw(spark, root))
 
 
+TOP_VALUES_SQL = profile.top_values_sql(RAW_SAMPLE_COLUMNS)
+
+
 def column_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per raw sample column: non-null and distinct counts, top value, mean, minimum and maximum."""
     return profile.column_summary(tables.samples_raw(spark, root))
@@ -551,6 +566,9 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     return file_sinks.read_csv(spark, out, devices_schema())
 
 
+EXPORT_CSV_SQL = "SELECT * FROM devices"
+
+
 def jdbc_replace(spark: SparkSession, root: str) -> DataFrame:
     """Devices written twice to a database table that is dropped and recreated; the table read back."""
     url = local_database_url("devices")

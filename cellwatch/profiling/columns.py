@@ -251,3 +251,82 @@ def column_summary(df: DataFrame) -> DataFrame:
         )
     )
     return out.orderBy("pos").drop("pos")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Statements over the view ``samples_raw`` that state what the profiles return for
+# the raw sample table; they are generated from its declared columns.
+
+
+def _duck_text(name: str, sql_type: str) -> str:
+    """DuckDB text of a value as Spark casts it: NaN spelled ``NaN``, booleans lower case."""
+    col = f'"{name}"'
+    if sql_type == "double":
+        return f"CASE WHEN isnan({col}) THEN 'NaN' ELSE CAST({col} AS VARCHAR) END"
+    if sql_type == "boolean":
+        return f"CASE WHEN {col} THEN 'true' ELSE 'false' END"
+    if sql_type == "timestamp_ntz":
+        return f"strftime({col}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({col} AS VARCHAR)"
+
+
+def describe_schema_sql(columns: Sequence[tuple[str, str]]) -> str:
+    """DuckDB statement listing ``columns`` as describe_schema does."""
+    rows = " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{n}' AS column_name, '{t}' AS data_type" for i, (n, t) in enumerate(columns)
+    )
+    return f"SELECT CAST(position AS INTEGER) AS position, column_name, data_type FROM ({rows})"
+
+
+def null_profile_sql(columns: Sequence[tuple[str, str]], table: str = "samples_raw") -> str:
+    """DuckDB statement of null_profile over ``table``."""
+    def missing(n: str, t: str) -> str:
+        cond = f'"{n}" IS NULL' + (f' OR isnan("{n}")' if t == "double" else "")
+        return f"SELECT '{n}' AS column_name, count_if({cond}) AS missing, count(*) AS n FROM {table}"
+
+    parts = " UNION ALL ".join(missing(n, t) for n, t in columns)
+    return (
+        f"SELECT column_name, round(missing * 10000.0 / n) / 100 AS null_pct FROM ({parts}) "
+        "WHERE missing > 0 ORDER BY null_pct DESC, column_name"
+    )
+
+
+def partition_key_candidates_sql(columns: Sequence[tuple[str, str]], order_by: str = "id", table: str = "samples_raw") -> str:
+    """DuckDB statement of partition_key_candidates over ``table``."""
+    chosen = [(n, t) for n, t in columns if any(k in n.lower() for k in TIME_KEYWORDS)]
+    parts = " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, '{t}' AS data_type, "
+        f"coalesce((SELECT {_duck_text(n, t)} FROM {table} WHERE \"{n}\" IS NOT NULL ORDER BY {order_by} LIMIT 1), 'N/A') "
+        "AS first_value"
+        for n, t in chosen
+    )
+    return f"SELECT * FROM ({parts})"
+
+
+def _value_counts_sql(columns: Sequence[tuple[str, str]], table: str) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, {_duck_text(n, t)} AS value FROM {table} WHERE \"{n}\" IS NOT NULL"
+        for n, t in columns
+    )
+    return f"SELECT column_name, value, count(*) AS count FROM ({parts}) GROUP BY column_name, value"
+
+
+def cluster_key_candidates_sql(columns: Sequence[tuple[str, str]], lo: int = 2, hi: int = 50, table: str = "samples_raw") -> str:
+    """DuckDB statement of cluster_key_candidates over ``table``."""
+    return (
+        f"SELECT column_name, count(*) AS distinct_values FROM ({_value_counts_sql(columns, table)}) "
+        f"GROUP BY column_name HAVING count(*) BETWEEN {lo} AND {hi}"
+    )
+
+
+def top_values_sql(columns: Sequence[tuple[str, str]], k: int = 3, lo: int = 2, hi: int = 50, table: str = "samples_raw") -> str:
+    """DuckDB statement of top_values over ``table``."""
+    return f"""
+WITH counts AS ({_value_counts_sql(columns, table)}),
+sizes AS (SELECT column_name, count(*) AS n FROM counts GROUP BY column_name)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT c.column_name, c.value, c.count,
+         row_number() OVER (PARTITION BY c.column_name ORDER BY c.count DESC, c.value) AS rank
+  FROM counts c JOIN sizes s USING (column_name) WHERE s.n BETWEEN {lo} AND {hi}
+) WHERE rank <= {k}
+"""

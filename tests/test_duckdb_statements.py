@@ -42,6 +42,12 @@ CASES = {
     "clean_landing_samples": (E.clean_landing_samples, E.CLEAN_LANDING_SAMPLES_SQL),
     "cast_timestamp": (E.cast_timestamp, E.CAST_TIMESTAMP_SQL),
     "landing_battery_by_charger_daily": (E.landing_battery_by_charger_daily, E.LANDING_BATTERY_BY_CHARGER_DAILY_SQL),
+    "describe_schema": (E.describe_schema, E.DESCRIBE_SCHEMA_SQL),
+    "null_profile": (E.null_profile, E.NULL_PROFILE_SQL),
+    "partition_key_candidates": (E.partition_key_candidates, E.PARTITION_KEY_CANDIDATES_SQL),
+    "cluster_key_candidates": (E.cluster_key_candidates, E.CLUSTER_KEY_CANDIDATES_SQL),
+    "top_values": (E.top_values, E.TOP_VALUES_SQL),
+    "export_csv": (E.export_csv, E.EXPORT_CSV_SQL),
 }
 
 # Ordered results: the row order is part of the answer.

@@ -14,7 +14,7 @@ ODD_CASES = [
     "charger_state_mix", "battery_level_trend", "round_metric", "reaggregate", "join_fact_dimension",
     "group_count_distinct", "top_k", "filter_threshold", "filter_non_empty", "samples_deduplicated",
     "device_daily_activity", "brand_discharge_rate", "clean_landing_samples", "cast_timestamp",
-    "landing_battery_by_charger_daily",
+    "landing_battery_by_charger_daily", "null_profile", "cluster_key_candidates", "top_values", "export_csv",
 ]
 
 
