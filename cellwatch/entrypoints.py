@@ -477,6 +477,9 @@ def column_summary(spark: SparkSession, root: str) -> DataFrame:
     return profile.column_summary(tables.samples_raw(spark, root))
 
 
+COLUMN_SUMMARY_SQL = profile.column_summary_sql(RAW_SAMPLE_COLUMNS)
+
+
 def explore_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Exploration report of the dataset root and its raw samples and devices."""
     return _explore_dataset(

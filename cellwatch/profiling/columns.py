@@ -195,6 +195,18 @@ def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 3, lo:
     return _with_names(top, fields).select("column_name", F.col("rank").cast("int"), "value", "count")
 
 
+def _extreme(agg, f: T.StructField) -> F.Column:
+    """Text of the min or max of a column in its own order.
+
+    For floating columns ties between values that compare equal (-0.0 and
+    0.0) are broken by their text, so the answer never depends on row order.
+    """
+    c = F.col(_q(f.name))
+    if isinstance(f.dataType, _FLOATING):
+        return agg(F.when(c.isNotNull(), F.struct(c.alias("v"), c.cast("string").alias("t"))))["t"]
+    return agg(c).cast("string")
+
+
 def column_summary(df: DataFrame) -> DataFrame:
     """Per column: non-null count, distinct count, most frequent value, mean, minimum and maximum.
 
@@ -211,8 +223,8 @@ def column_summary(df: DataFrame) -> DataFrame:
             F.struct(
                 F.count(F.col(_q(f.name))).alias("non_null"),
                 (F.avg(F.col(_q(f.name))) if isinstance(f.dataType, _NUMERIC) else F.lit(None).cast("double")).alias("mean"),
-                F.min(F.col(_q(f.name))).cast("string").alias("min_value"),
-                F.max(F.col(_q(f.name))).cast("string").alias("max_value"),
+                _extreme(F.min, f).alias("min_value"),
+                _extreme(F.max, f).alias("max_value"),
             ).alias(f"b{i}")
             for i, f in enumerate(fields)
         ]
@@ -330,3 +342,32 @@ SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (
   FROM counts c JOIN sizes s USING (column_name) WHERE s.n BETWEEN {lo} AND {hi}
 ) WHERE rank <= {k}
 """
+
+
+def column_summary_sql(columns: Sequence[tuple[str, str]], table: str = "samples_raw") -> str:
+    """DuckDB statement of column_summary over ``table``."""
+    numeric = {"bigint", "int", "double"}
+
+    def one(n: str, t: str) -> str:
+        col = f'"{n}"'
+        text = _duck_text(n, t).replace(col, "v")
+        mean = f"avg({col})" if t in numeric else "CAST(NULL AS DOUBLE)"
+        top = (
+            f"(SELECT {text} FROM (SELECT {col} AS v, count(*) AS c FROM {table} WHERE {col} IS NOT NULL GROUP BY v) "
+            "ORDER BY c DESC, v LIMIT 1)"
+        )
+        # Extremes by ordering, not min()/max(): the engine may answer those from
+        # Parquet statistics, which record a zero minimum as -0.0.
+        finite = f"{col} IS NOT NULL" + (f" AND NOT isnan({col})" if t == "double" else "")
+        own = _duck_text(n, t)
+        lowest = f"(SELECT {own} FROM {table} WHERE {finite} ORDER BY {col}, {own} LIMIT 1)"
+        highest = f"(SELECT {own} FROM {table} WHERE {finite} ORDER BY {col} DESC, {own} DESC LIMIT 1)"
+        if t == "double":
+            lowest = f"coalesce({lowest}, CASE WHEN bool_or(isnan({col})) THEN 'NaN' END)"
+            highest = f"CASE WHEN bool_or(isnan({col})) THEN 'NaN' ELSE {highest} END"
+        return (
+            f"SELECT '{n}' AS column_name, count({col}) AS non_null, count(DISTINCT {own}) AS distinct_values, "
+            f"{top} AS top_value, {mean} AS mean, {lowest} AS min_value, {highest} AS max_value FROM {table}"
+        )
+
+    return " UNION ALL ".join(one(n, t) for n, t in columns)

@@ -48,6 +48,7 @@ CASES = {
     "cluster_key_candidates": (E.cluster_key_candidates, E.CLUSTER_KEY_CANDIDATES_SQL),
     "top_values": (E.top_values, E.TOP_VALUES_SQL),
     "export_csv": (E.export_csv, E.EXPORT_CSV_SQL),
+    "column_summary": (E.column_summary, E.COLUMN_SUMMARY_SQL),
 }
 
 # Ordered results: the row order is part of the answer.
