@@ -44,11 +44,29 @@ RANGE_START = dt.date(2023, 4, 1)
 RANGE_END = dt.date(2023, 6, 30)
 
 
+# Session setting naming the database the JDBC queries load into.
+DATABASE_URL_SETTING = "cellwatch.jdbc.url"
+
+
 def local_database_url(name: str) -> str:
     """URL of an embedded in-memory Derby database visible only to this JVM (local runs and tests)."""
     return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true"
 
 
+def database_url(spark: SparkSession, name: str) -> str:
+    """The database of the JDBC queries: the session's ``cellwatch.jdbc.url``.
+
+    Without that setting a local session gets a fresh embedded in-memory
+    database; a cluster session must name a database every executor reaches.
+    """
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {DATABASE_URL_SETTING} to the database the JDBC queries load into")
+    return local_database_url(name)
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -574,7 +592,7 @@ EXPORT_CSV_SQL = "SELECT * FROM devices"
 
 def jdbc_replace(spark: SparkSession, root: str) -> DataFrame:
     """Devices written twice to a database table that is dropped and recreated; the table read back."""
-    url = local_database_url("devices")
+    url = database_url(spark, "devices")
     devices = tables.devices(spark, root)
     jdbc_sinks.jdbc_replace(devices, url, "devices", batch_size=1000)
     jdbc_sinks.jdbc_replace(devices, url, "devices", batch_size=1000)
@@ -586,7 +604,7 @@ JDBC_REPLACE_SQL = "SELECT * FROM devices"
 
 def jdbc_batched_append(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned samples loaded twice into a database table recreated empty each time; the table read back."""
-    url = local_database_url("samples")
+    url = database_url(spark, "samples")
     cleaned = tables.cleaned_samples(spark, root)
     jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
     jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
@@ -599,7 +617,7 @@ JDBC_BATCHED_APPEND_SQL = CLEAN_SAMPLES_SQL
 def curate_and_load(spark: SparkSession, root: str) -> DataFrame:
     """The local job, run twice into the same outputs: row counts per stage and table."""
     processed = work_dir(spark, "curated")
-    url = local_database_url("curated")
+    url = database_url(spark, "curated")
     args = (spark, tables.samples_raw(spark, root), tables.devices(spark, root), processed, url)
     _curate_and_load(*args)
     return _curate_and_load(*args)
