@@ -32,9 +32,10 @@ def _qualifying(samples: DataFrame, bucket_seconds: int) -> DataFrame:
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts), F.lit("UTC")
     )
     t = F.unix_micros(utc)
+    # Copies of a sample are identical rows, so filtering and projecting before
+    # removing them gives the same result and shuffles four columns, not all.
     return (
-        samples.dropDuplicates(["id"])
-        .where(
+        samples.where(
             (F.col("battery_state") == "Discharging")
             & (F.col("charger") == "unplugged")
             & level.isNotNull()
@@ -42,6 +43,7 @@ def _qualifying(samples: DataFrame, bucket_seconds: int) -> DataFrame:
             & level.between(0, 100)
         )
         .select("id", "device_id", "battery_level", t.alias("t"))
+        .dropDuplicates(["id"])
         .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
     )
 
