@@ -574,7 +574,7 @@ def range_partitioned_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 RANGE_PARTITIONED_TABLE_SQL = (
-    "SELECT CAST(\"timestamp\" AS TIMESTAMPTZ) AS \"timestamp\", CAST(device_id AS VARCHAR) AS device_id, "
+    "SELECT timezone('UTC', \"timestamp\") AS \"timestamp\", CAST(device_id AS VARCHAR) AS device_id, "
     "battery_state, charger, battery_level, usage AS cpu_usage, memory_free, memory_user AS memory_used "
     "FROM samples_raw WHERE \"timestamp\" IS NOT NULL AND device_id IS NOT NULL"
 )
