@@ -151,3 +151,46 @@ def test_discharge_pairs_across_bucket_edges(spark, devices):
     out = brand_discharge_rate(clean_samples(raw_frame(spark, rows)), devices).collect()
     # Pairs: 9:50->10:20 (2/h), 10:20->10:50 (4/h), 12:00->12:45 (4/3 per h); 10:50->12:00 is over an hour.
     assert [tuple(r) for r in out] == [("Acme", 1, 3, round((2 + 4 + 4 / 3) / 3, 2))]
+
+
+def test_top_k_breaks_ties_at_the_cut(spark):
+    from cellwatch.operators.aggregates import group_count
+    from cellwatch.operators.ordering import top_k
+
+    # Made-up phones: 9 and 4 tie for third place with 2 samples each.
+    ids = [7, 7, 7, 5, 5, 5, 9, 9, 4, 4, 1]
+    df = spark.createDataFrame([(i,) for i in ids], "device_id bigint")
+    out = top_k(group_count(df, ["device_id"]), "records", 3, tie_break=("device_id",)).collect()
+    assert [tuple(r) for r in out] == [(5, 3), (7, 3), (4, 2)]
+
+
+def test_date_range_bounds_are_inclusive_and_optional(spark):
+    from cellwatch.operators.filters import filter_date_range
+
+    days = [dt.date(2023, 3, 31), dt.date(2023, 4, 1), dt.date(2023, 6, 30), dt.date(2023, 7, 1), None]
+    df = spark.createDataFrame([(d,) for d in days], "date date")
+    def kept(start, end):
+        return sorted(r.date for r in filter_date_range(df, start, end).collect())
+    assert kept("2023-04-01", "2023-06-30") == [dt.date(2023, 4, 1), dt.date(2023, 6, 30)]
+    assert kept(None, "2023-04-01") == [dt.date(2023, 3, 31), dt.date(2023, 4, 1)]
+    assert kept("2023-06-30", None) == [dt.date(2023, 6, 30), dt.date(2023, 7, 1)]
+    assert len(kept(None, None)) == 4
+
+
+def test_group_avg_skips_nulls_and_keeps_nan(spark):
+    from cellwatch.operators.aggregates import group_avg
+
+    rows = [("ac", 10.0), ("ac", None), ("ac", 20.0), ("usb", None), ("wireless", float("nan")), ("wireless", 1.0), (None, -1.0)]
+    df = spark.createDataFrame(rows, "charger string, battery_level double")
+    out = {r.charger: r.avg_battery_level for r in group_avg(df, ["charger"], "battery_level", "avg_battery_level").collect()}
+    assert out["ac"] == 15.0 and out["usb"] is None and out[None] == -1.0
+    assert out["wireless"] != out["wireless"]
+
+
+def test_reaggregate_weighs_each_day_once(spark):
+    from cellwatch.operators.aggregates import reaggregate
+
+    rows = [(dt.date(2024, 1, 1), "ac", "Full", 10, 50.0), (dt.date(2024, 1, 2), "ac", "Full", 1, 100.0), (dt.date(2024, 1, 3), "ac", "Full", 5, None)]
+    df = spark.createDataFrame(rows, "date date, charger string, battery_state string, records bigint, avg_battery_level double")
+    out = reaggregate(df, ["charger", "battery_state"], sums=["records"], avgs=["avg_battery_level"]).collect()
+    assert [tuple(r) for r in out] == [("ac", "Full", 16, 75.0)]
