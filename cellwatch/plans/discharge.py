@@ -8,12 +8,12 @@ between them.
 Consecutive samples of one phone are normally found with a window over the
 phone, but one phone can send a large share of all samples and a window
 partition is processed by one task.  Samples are therefore windowed per
-(phone, time bucket of ``max_gap_seconds``): pairs inside a bucket come from
-``lag``; a pair across a bucket boundary can only join the first sample of a
-bucket to the last sample of the bucket just before it (an earlier bucket is
-more than ``max_gap_seconds`` away), so those pairs come from an equi-join of
-per-bucket first and last samples.  Rates are summed per phone, then joined
-to the phone's brands.
+(phone, time bucket of ``bucket_seconds``): pairs inside a bucket come from
+``lag``.  A pair across buckets joins the first sample of a bucket to the last
+sample of the phone's previous non-empty bucket; those come from a window per
+phone over one row per non-empty bucket (its first and last sample), which is
+bounded by the phone's time span divided by the bucket width, not by its
+sample count.  Rates are summed per phone, then joined to the phone's brands.
 """
 
 from __future__ import annotations
@@ -62,25 +62,24 @@ def _pairs_across_buckets(q: DataFrame) -> DataFrame:
         F.min_by(F.struct("t", "battery_level"), F.struct("t", "id")).alias("first"),
         F.max_by(F.struct("t", "battery_level"), F.struct("t", "id")).alias("last"),
     )
-    prev = ends.select(
-        "device_id", (F.col("bucket") + 1).alias("bucket"), F.col("last.t").alias("prev_t"),
-        F.col("last.battery_level").alias("prev_level"),
-    )
-    cur = ends.select("device_id", "bucket", F.col("first.t").alias("t"), F.col("first.battery_level").alias("level"))
-    joined = cur.join(prev, ["device_id", "bucket"], "inner")
-    return joined.select(
-        "device_id", (F.col("t") - F.col("prev_t")).alias("gap"), (F.col("prev_level") - F.col("level")).alias("drop")
-    )
+    w = Window.partitionBy("device_id").orderBy("bucket")
+    return ends.select(
+        "device_id",
+        (F.col("first.t") - F.lag("last.t").over(w)).alias("gap"),
+        (F.lag("last.battery_level").over(w) - F.col("first.battery_level")).alias("drop"),
+    ).where(F.col("gap").isNotNull())
 
 
-def brand_discharge_rate(samples: DataFrame, devices: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
+def brand_discharge_rate(
+    samples: DataFrame, devices: DataFrame, max_gap_seconds: int = 3600, bucket_seconds: int = 60
+) -> DataFrame:
     """Per non-empty brand: phones with pairs, pairs, and mean percent lost per hour (2 decimals).
 
     Pairs further apart than ``max_gap_seconds`` or at the same instant are
     ignored.  A phone listed twice in ``devices`` weighs twice in the mean,
     as in the other brand views.  Ordered by brand.
     """
-    q = _qualifying(samples, max_gap_seconds)
+    q = _qualifying(samples, bucket_seconds)
     pairs = _pairs_within_buckets(q).unionByName(_pairs_across_buckets(q))
     pairs = pairs.where((F.col("gap") > 0) & (F.col("gap") <= F.lit(max_gap_seconds * 1_000_000)))
     rate = F.col("drop") / (F.col("gap") / F.lit(3_600_000_000.0))
