@@ -105,6 +105,14 @@ def clean_landing_samples(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_LANDING_SAMPLES_SQL = landing.CLEAN_LANDING_SAMPLES_SQL
 
 
+def unified_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Both sample feeds in one typed table with a feed column, resent copies kept once."""
+    return landing.unified_samples(tables.cleaned_samples(spark, root), tables.samples_landing(spark, root))
+
+
+UNIFIED_SAMPLES_SQL = landing.unified_samples_sql()
+
+
 def cast_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Every text-feed row with its stored timestamp text and the parsed timestamp (null when invalid)."""
     return landing.parse_landing_timestamps(tables.samples_landing(spark, root))

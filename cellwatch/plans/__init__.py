@@ -12,7 +12,7 @@ from cellwatch.plans.daily import (
     landing_battery_by_charger_daily,
     level_and_uptime_by_state,
 )
-from cellwatch.plans.landing import clean_landing_samples, parse_landing_timestamps
+from cellwatch.plans.landing import clean_landing_samples, parse_landing_timestamps, unified_samples
 
 __all__ = [
     "approx_daily_unique_devices",
@@ -29,4 +29,5 @@ __all__ = [
     "level_and_uptime_by_state",
     "parse_landing_timestamps",
     "samples_deduplicated",
+    "unified_samples",
 ]

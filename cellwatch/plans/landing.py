@@ -21,14 +21,10 @@ def parse_landing_timestamps(landing: DataFrame) -> DataFrame:
     )
 
 
-def clean_landing_samples(landing: DataFrame) -> DataFrame:
-    """Type the text feed into the 13-column cleaned table.
-
-    Rows whose timestamp or device id cannot be parsed are dropped; repeats
-    stay.  Measures that are not decimal numbers become null.  Text columns
-    pass exactly as stored, untrimmed.
-    """
+def _typed_landing(landing: DataFrame) -> DataFrame:
+    """The text feed parsed and filtered, keeping its sample ``id``."""
     typed = landing.select(
+        "id",
         parse_timestamp("timestamp").alias("timestamp"),
         parse_device_id("device_id").alias("device_id"),
         "battery_state",
@@ -41,22 +37,45 @@ def clean_landing_samples(landing: DataFrame) -> DataFrame:
     ).where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
     parts = date_parts("timestamp")
     return typed.select(
+        "id",
         "timestamp",
         to_calendar_date("timestamp").alias("date"),
         parts["year"].alias("year"),
         parts["month"].alias("month"),
         parts["hour"].alias("hour"),
-        "device_id",
-        "battery_state",
-        "charger",
-        "battery_level",
-        "cpu_usage",
-        "memory_free",
-        "memory_used",
-        "network_type",
+        *TYPED_COLUMNS[5:],
     )
 
 
+# The 13 typed columns shared by both feeds, in order.
+TYPED_COLUMNS = [
+    "timestamp", "date", "year", "month", "hour", "device_id", "battery_state", "charger",
+    "battery_level", "cpu_usage", "memory_free", "memory_used", "network_type",
+]
+
+
+def clean_landing_samples(landing: DataFrame) -> DataFrame:
+    """Type the text feed into the 13-column cleaned table.
+
+    Rows whose timestamp or device id cannot be parsed are dropped; repeats
+    stay.  Measures that are not decimal numbers become null.  Text columns
+    pass exactly as stored, untrimmed.
+    """
+    return _typed_landing(landing).select(*TYPED_COLUMNS)
+
+
+def unified_samples(samples: DataFrame, landing: DataFrame) -> DataFrame:
+    """Both feeds in one typed table: ``feed`` ('raw' or 'landing'), ``id`` and the 13 typed columns.
+
+    ``samples`` are cleaned raw samples; ``landing`` is the text feed as
+    stored.  Resent copies (equal ``id`` within a feed) are kept once; the
+    shuffle is on (feed, id), which spreads evenly.
+    """
+    raw = samples.select(F.lit("raw").alias("feed"), "id", *TYPED_COLUMNS)
+    text = _typed_landing(landing).select(F.lit("landing").alias("feed"), "id", *TYPED_COLUMNS)
+    return raw.unionByName(text).dropDuplicates(["feed", "id"])
+
+
 # DuckDB text: the parsed timestamp of the trimmed text ``s`` (null unless it has the accepted shape and is real).
 _PARSED_TIMESTAMP_SQL = r"""CASE WHEN regexp_full_match(coalesce(s, ''), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
    AND CAST(substr(s, 12, 2) AS INT) <= 23 AND CAST(substr(s, 15, 2) AS INT) <= 59
@@ -82,18 +101,36 @@ WITH t AS (SELECT id, "timestamp" AS timestamp_text, trim("timestamp", ' ') AS s
 SELECT id, timestamp_text, {_PARSED_TIMESTAMP_SQL} AS "timestamp" FROM t
 """
 
-# DuckDB statement for clean_landing_samples over the view samples_landing.
-CLEAN_LANDING_SAMPLES_SQL = f"""
+# DuckDB statement of the typed text feed with its sample id, over the view samples_landing.
+TYPED_LANDING_SQL = f"""
 WITH t AS (SELECT *, trim("timestamp", ' ') AS s, trim(device_id, ' ') AS d FROM samples_landing),
 p AS (
-  SELECT {_PARSED_TIMESTAMP_SQL} AS ts,
+  SELECT id, {_PARSED_TIMESTAMP_SQL} AS ts,
          CASE WHEN regexp_full_match(coalesce(d, ''), '[0-9]+') THEN TRY_CAST(d AS BIGINT) END AS dev,
          battery_state, charger, {_number_sql("battery_level")} AS battery_level, {_number_sql("cpu_usage")} AS cpu_usage,
          {_number_sql("memory_free")} AS memory_free, {_number_sql("memory_used")} AS memory_used, network_type
   FROM t
 )
-SELECT ts AS "timestamp", CAST(ts AS DATE) AS date, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
-       CAST(hour(ts) AS INTEGER) AS hour, dev AS device_id, battery_state, charger, battery_level, cpu_usage,
-       memory_free, memory_used, network_type
+SELECT id, ts AS "timestamp", CAST(ts AS DATE) AS date, CAST(year(ts) AS INTEGER) AS year,
+       CAST(month(ts) AS INTEGER) AS month, CAST(hour(ts) AS INTEGER) AS hour, dev AS device_id, battery_state,
+       charger, battery_level, cpu_usage, memory_free, memory_used, network_type
 FROM p WHERE ts IS NOT NULL AND dev IS NOT NULL
 """
+
+# DuckDB statement for clean_landing_samples over the view samples_landing.
+CLEAN_LANDING_SAMPLES_SQL = f"SELECT * EXCLUDE (id) FROM ({TYPED_LANDING_SQL})"
+
+
+def unified_samples_sql() -> str:
+    """DuckDB statement for unified_samples over the views samples_raw and samples_landing."""
+    from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
+
+    cols = ", ".join(f'"{c}"' for c in TYPED_COLUMNS)
+    return CLEANED_SAMPLES_CTE + f""",
+typed AS ({TYPED_LANDING_SQL}),
+both_feeds AS (
+  SELECT 'raw' AS feed, id, {cols} FROM samples
+  UNION ALL SELECT 'landing' AS feed, id, {cols} FROM typed
+)
+SELECT * FROM both_feeds QUALIFY row_number() OVER (PARTITION BY feed, id) = 1
+"""

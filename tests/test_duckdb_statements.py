@@ -49,6 +49,7 @@ CASES = {
     "top_values": (E.top_values, E.TOP_VALUES_SQL),
     "export_csv": (E.export_csv, E.EXPORT_CSV_SQL),
     "column_summary": (E.column_summary, E.COLUMN_SUMMARY_SQL),
+    "unified_samples": (E.unified_samples, E.UNIFIED_SAMPLES_SQL),
 }
 
 # Ordered results: the row order is part of the answer.
