@@ -62,3 +62,10 @@ def test_tile_date_range_reaches_the_scan(spark, sf_root, capsys):
     assert "GreaterThanOrEqual(timestamp,2023-04-01T00:00)" in pushed
     assert "LessThan(timestamp,2023-07-01T00:00)" in pushed
     assert len(read_schemas(plan)) == 1
+
+
+def test_discharge_window_is_split_by_time_bucket(spark, sf_root, capsys):
+    plan = plan_of(E.brand_discharge_rate(spark, sf_root), capsys)
+    partitionings = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any(p.startswith("device_id") and "bucket" in p for p in partitionings)
+    assert "Window" in plan
