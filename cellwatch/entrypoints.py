@@ -113,6 +113,14 @@ def unified_samples(spark: SparkSession, root: str) -> DataFrame:
 UNIFIED_SAMPLES_SQL = landing.unified_samples_sql()
 
 
+def feed_overlap_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: phones seen in both feeds, only in the raw feed, only in the text feed."""
+    return landing.feed_overlap_daily(tables.cleaned_samples(spark, root), tables.samples_landing(spark, root))
+
+
+FEED_OVERLAP_DAILY_SQL = landing.feed_overlap_daily_sql()
+
+
 def cast_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Every text-feed row with its stored timestamp text and the parsed timestamp (null when invalid)."""
     return landing.parse_landing_timestamps(tables.samples_landing(spark, root))

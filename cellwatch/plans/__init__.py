@@ -12,7 +12,7 @@ from cellwatch.plans.daily import (
     landing_battery_by_charger_daily,
     level_and_uptime_by_state,
 )
-from cellwatch.plans.landing import clean_landing_samples, parse_landing_timestamps, unified_samples
+from cellwatch.plans.landing import clean_landing_samples, feed_overlap_daily, parse_landing_timestamps, unified_samples
 
 __all__ = [
     "approx_daily_unique_devices",
@@ -25,6 +25,7 @@ __all__ = [
     "charger_state_mix",
     "clean_landing_samples",
     "device_daily_activity",
+    "feed_overlap_daily",
     "landing_battery_by_charger_daily",
     "level_and_uptime_by_state",
     "parse_landing_timestamps",

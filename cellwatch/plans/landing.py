@@ -134,3 +134,36 @@ both_feeds AS (
 )
 SELECT * FROM both_feeds QUALIFY row_number() OVER (PARTITION BY feed, id) = 1
 """
+
+
+def feed_overlap_daily(samples: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per date: phones seen in both feeds, only in the raw feed, and only in the text feed.
+
+    Each feed is first reduced to its distinct (date, phone) pairs, so a phone
+    sending many samples is one row per day before the full outer join.
+    """
+    raw = samples.select("date", "device_id").distinct().withColumn("in_raw", F.lit(True))
+    text = _typed_landing(landing).select("date", "device_id").distinct().withColumn("in_text", F.lit(True))
+    both = raw.join(text, ["date", "device_id"], "full_outer")
+    return both.groupBy("date").agg(
+        F.count_if(F.col("in_raw").isNotNull() & F.col("in_text").isNotNull()).alias("both_feeds"),
+        F.count_if(F.col("in_text").isNull()).alias("raw_only"),
+        F.count_if(F.col("in_raw").isNull()).alias("text_only"),
+    )
+
+
+def feed_overlap_daily_sql() -> str:
+    """DuckDB statement for feed_overlap_daily over the views samples_raw and samples_landing."""
+    from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
+
+    return CLEANED_SAMPLES_CTE + f""",
+typed AS ({TYPED_LANDING_SQL}),
+r AS (SELECT DISTINCT date, device_id FROM samples),
+t AS (SELECT DISTINCT date, device_id FROM typed)
+SELECT coalesce(r.date, t.date) AS date,
+       count_if(r.device_id IS NOT NULL AND t.device_id IS NOT NULL) AS both_feeds,
+       count_if(t.device_id IS NULL) AS raw_only,
+       count_if(r.device_id IS NULL) AS text_only
+FROM r FULL OUTER JOIN t ON r.date = t.date AND r.device_id = t.device_id
+GROUP BY 1
+"""

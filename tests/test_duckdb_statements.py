@@ -50,6 +50,7 @@ CASES = {
     "export_csv": (E.export_csv, E.EXPORT_CSV_SQL),
     "column_summary": (E.column_summary, E.COLUMN_SUMMARY_SQL),
     "unified_samples": (E.unified_samples, E.UNIFIED_SAMPLES_SQL),
+    "feed_overlap_daily": (E.feed_overlap_daily, E.FEED_OVERLAP_DAILY_SQL),
 }
 
 # Ordered results: the row order is part of the answer.

@@ -15,7 +15,7 @@ ODD_CASES = [
     "group_count_distinct", "top_k", "filter_threshold", "filter_non_empty", "samples_deduplicated",
     "device_daily_activity", "brand_discharge_rate", "clean_landing_samples", "cast_timestamp",
     "landing_battery_by_charger_daily", "null_profile", "cluster_key_candidates", "top_values", "export_csv",
-    "column_summary", "unified_samples",
+    "column_summary", "unified_samples", "feed_overlap_daily",
 ]
 
 
