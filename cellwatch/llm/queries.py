@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import mixing, quality, set_join, sharding, toxicity
+from cellwatch.llm import inner_product, mixing, near_vectors, packing, quality, secret_scan, set_join, sharding, toxicity
+from cellwatch.llm.tokens import tokenizer_file
 from cellwatch.sources.parquet import read_table
 
 
@@ -43,3 +44,36 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in a mix in which all sources last equally long."""
     mixed = mixing.mix_sources(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "source", "mix_weight", "mix_block", "mix_release", "mix_due", "mix_position")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product, in steps of 1/64."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(64 * x.cast("double")).cast("double"))).alias("embedding"))
+    found = inner_product.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of links and its group at a cosine of 0.9."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), cosine=0.9)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the pattern matches and all spans."""
+    found = secret_scan.scan(read_table(spark, root, "documents"))
+
+    def of(*kinds: str):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = listed(of("assign", "access", "hex"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of 4096 tokens, with a checksum of their ids."""
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer or tokenizer_file(), end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

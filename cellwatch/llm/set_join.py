@@ -242,5 +242,6 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     since they cannot be told apart from others.
     """
     kept = near_duplicates(docs, length, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").withColumn("_copy", first).where("_copy = 1").drop("_copy")
     return named.unionByName(docs.where("doc_id is null"))

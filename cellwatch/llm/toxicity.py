@@ -169,3 +169,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     row is returned per row.
     """
     return docs.select("doc_id", "text").mapInArrow(_score(model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SCORED}")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """Keep the rows whose text scores below ``limit``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                scored = next(_score(model)(iter([part.select(["text"])])))
+                yield part.filter(pc.less(scored.column("score"), limit))
+
+    return docs.mapInArrow(run, docs.schema)
