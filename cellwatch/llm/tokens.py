@@ -11,7 +11,7 @@ import pyarrow as pa
 from cellwatch.llm.text import words
 
 # Words whose ids a worker keeps; the store is emptied when it is full.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
