@@ -35,7 +35,7 @@ BLOCK_SHINGLES = 1_000_000
 # Largest set size of each size class.
 _LIMITS = [1]
 while _LIMITS[-1] < 1 << 40:
-    _LIMITS.append(_LIMITS[-1] * 3 // 2 + 1)
+    _LIMITS.append(max(_LIMITS[-1] + 1, _LIMITS[-1] * 5 // 4))
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -45,10 +45,11 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     A set takes part in every size class that a linked larger set can be in.
     In a class of sets up to size ``n``, linked sets differ in at most ``far``
-    shingles.  Of ``far + 1 + spare`` segments, ``spare + 1`` are thus equal, and
-    one of them is not empty unless both sets leave more than ``spare`` empty.
-    Such sparse sets also get keys for their first shingles, one of which is
-    shared by any two linked sets.
+    shingles.  Of ``far + 1 + spare`` segments, ``spare + 1`` are thus equal.  Each
+    set leaves out its ``spare`` segments with the fewest shingles, which say the
+    least; the fullest of the equal segments is never among them.  It is not
+    empty unless both sets have more than ``spare`` empty segments; such sparse
+    sets also get keys for their first shingles, one of which they share.
     """
     size = len(shingles)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles))])
@@ -56,14 +57,15 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     while True:
         far = 2 * _LIMITS[level] * (100 - percent) // (100 + percent)
-        spare = -(-(far + 1) * 15 // 100) if far else 0
+        spare = -(-(far + 1) * 35 // 100) if far else 0
         parts = far + 1 + spare
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts) if parts > 1 else np.empty(0, np.uint64)
         ends = np.concatenate([[0], np.searchsorted(shingles, cuts), [size]])
-        filled = np.diff(ends) > 0
+        filled = np.diff(ends)
+        fullest = np.argsort(filled, kind="stable")[spare:]
         salt = np.arange(parts, dtype=np.uint64) * _STEP + mix(np.array([level + 1], np.uint64))
-        keys.append(mix(np.diff(sums[ends]) + salt)[filled])
-        if parts - filled.sum() > spare:
+        keys.append(mix(np.diff(sums[ends]) + salt)[fullest[filled[fullest] > 0]])
+        if np.count_nonzero(filled == 0) > spare:
             prefix = size + (-percent * size // 100) + 1
             keys.append(mix(shingles[:prefix] ^ mix(np.array([-1 - level], np.int64).view(np.uint64))))
         if _LIMITS[level] >= size * 100 // percent:
