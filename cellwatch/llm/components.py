@@ -55,9 +55,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round gives a node the smallest label among its neighbours, then the
     label of that label.  Links are first reduced to stars within each batch,
-    so few rounds are needed.
+    twice, so few links and few rounds remain.
     """
-    stars = links.toDF("id", "other").mapInArrow(_stars, "id long, other long")
+    stars = links.toDF("id", "other")
+    for _ in range(2):
+        # The second pass sees all links of a node together, which leaves about one for each node.
+        stars = stars.mapInArrow(_stars, "id long, other long").repartition("id")
     both = stars.select(F.explode(F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))).alias("l"))
     edges = materialize(both.select("l.*").distinct(), "links")
     labels = materialize(edges.groupBy("id").agg(F.min("other").alias("label")).select("id", F.least("id", "label").alias("label")), "labels")
