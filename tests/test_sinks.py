@@ -185,5 +185,6 @@ def test_publish_new_files_is_idempotent_and_replaces_rewritten_source(spark, ro
     per_file = {r.source_file: r["count"] for r in back.groupBy("source_file").count().collect()}
     assert per_file == {f"part-{n:04d}.parquet": sum(1 for i in ids if i % 4 == n) for n in range(4)}
     os.rename(src / "part-0003.parquet", src / "part-0004.parquet")
-    assert FS.publish_new_files(spark, str(src), dst) == 4
+    # A cap must not shorten a replacement.
+    assert FS.publish_new_files(spark, str(src), dst, max_files=1) == 4
     assert spark.read.parquet(dst).count() == raw.num_rows
