@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: date, a space or "T", time, up to 6 fraction digits,
 # an optional trailing "Z" (ignored).
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?\z"
 # Accepted id text: decimal digits only, leading zeros allowed.
-DEVICE_ID_PATTERN = r"^[0-9]+$"
+DEVICE_ID_PATTERN = r"^[0-9]+\z"
 # Accepted number text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

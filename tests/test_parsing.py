@@ -19,7 +19,7 @@ TIMESTAMPS = [
 IDS = ["3", "0003", " 42 ", "dev-3", "", "-5", "+5", "5.0", "9223372036854775807", "9223372036854775808", "1e3", None]
 NUMBERS = ["69.0", "52", " 7.92 ", "-3.5", "+2", "1e3", "2.5E-2", ".5", "5.", "NaN", "null", "-", "n/a", "1,5", "", "abc", None]
 
-_TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?$")
+_TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?\Z")
 
 
 def expected_timestamp(text):
@@ -108,7 +108,7 @@ def test_landing_daily_view_matches_python(spark, sf_root):
         ts, dev = expected_timestamp(r["timestamp"]), expected_id(r["device_id"])
         if ts is None or dev is None or r["charger"] is None or r["battery_state"] is None:
             continue
-        g = groups[(ts.date(), r["charger"], r["battery_state"])]
+        g = groups[(ts.date(), r["charger"].strip(" ").lower(), r["battery_state"].strip(" ").capitalize())]
         g[0] += 1
         g[1].add(dev)
         level = expected_number(r["battery_level"])
@@ -116,3 +116,13 @@ def test_landing_daily_view_matches_python(spark, sf_root):
             g[2].append(level)
     got = {(r.date, r.charger, r.battery_state): (r.records, r.unique_devices) for r in entrypoints.landing_battery_by_charger_daily(spark, sf_root).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in groups.items()}
+
+
+def test_text_ending_in_a_line_break_is_refused(spark):
+    from pyspark.sql import functions as F
+
+    from cellwatch.functions import parsing
+
+    df = spark.createDataFrame([("2023-03-01 10:00:00\n", "12\n", "1.5\n")], "t string, i string, n string")
+    row = df.select(parsing.parse_timestamp("t"), parsing.parse_device_id("i"), parsing.parse_decimal("n")).first()
+    assert tuple(row) == (None, None, None)
