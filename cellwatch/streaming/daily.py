@@ -9,8 +9,10 @@ keeps the newest version of each state row and rolls them up to the daily
 result: records are summed, phones counted once, means taken from the sums.
 
 Every ``snapshot_every`` batches the stream also writes the newest version of
-every state row as a snapshot (``_snapshots/upto=N``, again overwritten on
-retry).  A reader starts from the newest committed snapshot and reads only the
+every state row as a snapshot (``_snapshots/upto=N``) and marks it as finished
+(``_finished/upto=N``).  A snapshot is built from earlier finished ones only, and
+a retried batch keeps a finished one, so a stop at any point is harmless.  A
+reader starts from the newest finished snapshot and reads only the
 batch folders after it, which partition pruning selects, so reading costs the
 state size plus recent changes, not the whole history of changes.
 
@@ -64,9 +66,11 @@ def _start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            newest = _latest_state(batch.sparkSession, root, keys, upto=batch_id)
+        spark = batch.sparkSession
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0 and _newest_snapshot(spark, root, batch_id) != batch_id:
+            newest = _latest_state(spark, root, keys, upto=batch_id)
             newest.drop("batch_id").write.mode("overwrite").parquet(f"{root}/_snapshots/upto={batch_id}")
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{root}/_finished/upto={batch_id}")
 
     writer = (
         state.writeStream.outputMode("update")
@@ -85,9 +89,10 @@ def stream_battery_by_charger_daily(
     pattern: str = "*.parquet",
     available_now: bool = True,
     snapshot_every: int | None = 20,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream keeping the daily charger and battery state aggregate; read it with :func:`read_charger_daily_state`."""
-    cleaned = clean_samples(raw_sample_stream(spark, source, pattern))
+    cleaned = clean_samples(raw_sample_stream(spark, source, pattern, max_files_per_trigger))
     state = _phone_state(cleaned, CHARGER_KEYS, ("charger", "battery_state"))
     return _start(state, output, checkpoint, available_now, CHARGER_KEYS, snapshot_every)
 
@@ -100,9 +105,10 @@ def stream_battery_level_daily(
     pattern: str = "*.parquet",
     available_now: bool = True,
     snapshot_every: int | None = 20,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream keeping the daily battery level aggregate; read it with :func:`read_level_daily_state`."""
-    cleaned = clean_samples(raw_sample_stream(spark, source, pattern))
+    cleaned = clean_samples(raw_sample_stream(spark, source, pattern, max_files_per_trigger))
     state = _phone_state(cleaned, LEVEL_KEYS, ("battery_level", "battery_state"))
     return _start(state, output, checkpoint, available_now, LEVEL_KEYS, snapshot_every)
 
@@ -115,9 +121,9 @@ _STATE_DDL = (
 
 
 def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
-    """Batch id of the newest committed snapshot (at most ``upto``), from the snapshot folder listing."""
+    """Batch id of the newest finished snapshot (at most ``upto``), from the listing of the marks."""
     try:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/_snapshots")
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/_finished")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None

@@ -82,3 +82,19 @@ def test_reader_starts_from_the_newest_snapshot(spark, root, tmp_path, capsys):
     SD.read_level_daily_state(spark, out).explain("formatted")
     plan = capsys.readouterr().out
     assert "(batch_id#" in plan and "> 2)" in plan
+
+
+def test_restart_between_snapshot_and_commit(spark, root, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    waves = split_files(root, src, 3)
+    out, ckpt = str(tmp_path / "out"), tmp_path / "ckpt"
+    for w in range(3):
+        write_wave(waves[w])
+        SD.stream_battery_level_daily(spark, str(src), out, str(ckpt), snapshot_every=1).awaitTermination()
+    # The last batch and its snapshot are written, but its commit is lost.
+    for name in ("2", ".2.crc"):
+        (ckpt / "commits" / name).unlink(missing_ok=True)
+    SD.stream_battery_level_daily(spark, str(src), out, str(ckpt), snapshot_every=1).awaitTermination()
+    expected = battery_level_daily(clean_samples(tables.samples_raw(spark, root)), ordered=False)
+    assert_same_rows(SD.read_level_daily_state(spark, out).collect(), expected.collect())
