@@ -1,16 +1,10 @@
 """The fact-to-dimension join.
 
-Spark chooses the physical join: a broadcast hash join when the optimizer's
-size estimate of the dimension side is under
-``spark.sql.autoBroadcastJoinThreshold`` (a checked bound), otherwise a
-sort-merge join.  One phone can send a large share of all samples; a
-sort-merge join would then give one task all of that phone's samples.
-Adaptive execution splits such partitions at run time, and
-``hot_key_share`` splits them explicitly: keys holding at least that share of
-the fact rows (so at most ``1 / hot_key_share`` keys) are joined through a
-broadcast of only their dimension rows, and the remaining keys through the
-ordinary join.  The broadcast side is counted first and broadcast only under
-``max_broadcast_rows``; above it the hot keys take the ordinary join too.
+Spark chooses the physical join: a broadcast hash join when the size of the
+dimension side is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise a
+sort-merge join.  One phone can send a large share of all samples; adaptive
+execution then splits that phone's partition at run time
+(``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -21,48 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(fact: DataFrame, key: str, share: float) -> list:
-    """Keys holding at least ``share`` of the non-null-key rows of ``fact``.
-
-    Two aggregate passes over the key column; at most ``1 / share`` keys
-    reach the driver.
-    """
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = per_key.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(1, int(share * total))
-    return [r[0] for r in per_key.where(F.col("n") >= threshold).select(key).collect()]
-
-
 def join_fact_dimension(
     samples: DataFrame,
     devices: DataFrame,
     dim_cols: Sequence[str] = ("brand",),
     fact_key: str = "device_id",
     dim_key: str = "id",
-    hot_key_share: float | None = None,
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Inner equi-join ``samples.fact_key = devices.dim_key``.
 
     Samples whose phone is missing drop out; a phone listed twice in
     ``devices`` repeats its samples.  Only ``dim_cols`` are taken from the
-    dimension, so its own ``id`` never clashes with the sample ``id``.  With
-    ``hot_key_share`` the keys holding at least that share of samples are
-    joined separately through a broadcast (see the module notes); the result
-    is the same rows.
+    dimension, so its own ``id`` never clashes with the sample ``id``.
     """
     dim = devices.select(F.col(dim_key).alias("__dim_key"), *[F.col(c) for c in dim_cols])
-    if hot_key_share is None:
-        return samples.join(dim, samples[fact_key] == dim["__dim_key"], "inner").drop("__dim_key")
-    hot = hot_keys(samples, fact_key, hot_key_share)
-    hot_dim = dim.where(F.col("__dim_key").isin(hot)) if hot else None
-    if not hot or hot_dim.count() > max_broadcast_rows:
-        return samples.join(dim, samples[fact_key] == dim["__dim_key"], "inner").drop("__dim_key")
-    is_hot = F.col(fact_key).isin(hot)
-    hot_part = samples.where(is_hot).join(F.broadcast(hot_dim), F.col(fact_key) == F.col("__dim_key"), "inner")
-    cold_part = samples.where(~is_hot).join(
-        dim.where(~F.col("__dim_key").isin(hot)), F.col(fact_key) == F.col("__dim_key"), "inner"
-    )
-    return hot_part.unionByName(cold_part).drop("__dim_key")
+    return samples.join(dim, samples[fact_key] == dim["__dim_key"], "inner").drop("__dim_key")
