@@ -241,10 +241,9 @@ FROM daily
 
 
 def materialize_daily_views(spark: SparkSession, root: str) -> DataFrame:
-    """Store both daily aggregates as tables in a fresh database, twice (a rerun replaces); return the stored charger table."""
+    """Store both daily aggregates as tables in a fresh database; return the stored charger table."""
     db, _ = work_database(spark, "dashboards")
     names = (f"`{db}`.battery_by_charger_daily", f"`{db}`.battery_level_daily")
-    table_sinks.materialize_daily_views(tables.cleaned_samples(spark, root), *names)
     charger, _level = table_sinks.materialize_daily_views(tables.cleaned_samples(spark, root), *names)
     return charger
 
@@ -342,15 +341,9 @@ FILTER_DATE_RANGE_SQL = CLEANED_SAMPLES_CTE + (
 
 
 def join_fact_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned samples joined to devices on the phone id, with brand and system version.
-
-    Phones sending at least 1% of the samples are joined through a broadcast
-    of their own device rows, so no task receives all of a hot phone's samples.
-    """
+    """Cleaned samples joined to devices on the phone id, with brand and system version."""
     cleaned = tables.cleaned_samples(spark, root).select("id", "device_id", "timestamp", "battery_state")
-    return _join_fact_dimension(
-        cleaned, tables.devices(spark, root), dim_cols=("brand", "os_version"), hot_key_share=0.01
-    )
+    return _join_fact_dimension(cleaned, tables.devices(spark, root), dim_cols=("brand", "os_version"))
 
 
 JOIN_FACT_DIMENSION_SQL = CLEANED_SAMPLES_CTE + (
@@ -541,7 +534,6 @@ def ctas_partitioned_clustered(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned samples as a table partitioned by date and sorted by state and charger; a full read, in cleaned column order."""
     db, _ = work_database(spark, "warehouse")
     cleaned = tables.cleaned_samples(spark, root)
-    table_sinks.ctas_partitioned_clustered(cleaned, f"`{db}`.samples")
     table = table_sinks.ctas_partitioned_clustered(cleaned, f"`{db}`.samples")
     return table.select(*CLEAN_SAMPLE_NAMES)
 
@@ -552,7 +544,6 @@ CTAS_PARTITIONED_CLUSTERED_SQL = CLEAN_SAMPLES_SQL
 def ctas_clustered(spark: SparkSession, root: str) -> DataFrame:
     """Devices as a table stored in brand order; a full read."""
     db, _ = work_database(spark, "warehouse")
-    table_sinks.ctas_clustered(tables.devices(spark, root), f"`{db}`.devices")
     return table_sinks.ctas_clustered(tables.devices(spark, root), f"`{db}`.devices").select(*DEVICE_NAMES)
 
 
@@ -607,11 +598,10 @@ EXPORT_CSV_SQL = "SELECT * FROM devices"
 
 
 def jdbc_replace(spark: SparkSession, root: str) -> DataFrame:
-    """Devices written twice to a database table that is dropped and recreated; the table read back."""
+    """Devices written to a database table that is dropped and recreated; the table read back."""
     url = database_url(spark, "devices")
     devices = tables.devices(spark, root)
     jdbc_sinks.jdbc_replace(devices, url, "devices", batch_size=1000)
-    jdbc_sinks.jdbc_replace(devices, url, "devices", batch_size=1000)
     return jdbc_sinks.read_jdbc(spark, url, "devices", schema=devices_schema())
 
 
@@ -619,11 +609,10 @@ JDBC_REPLACE_SQL = "SELECT * FROM devices"
 
 
 def jdbc_batched_append(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned samples loaded twice into a database table recreated empty each time; the table read back."""
+    """Cleaned samples loaded into a database table that is recreated empty; the table read back."""
     url = database_url(spark, "samples")
     cleaned = tables.cleaned_samples(spark, root)
     jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
-    jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
     return jdbc_sinks.read_jdbc(spark, url, "samples", schema=clean_samples_schema())
 
 
@@ -631,12 +620,10 @@ JDBC_BATCHED_APPEND_SQL = CLEAN_SAMPLES_SQL
 
 
 def curate_and_load(spark: SparkSession, root: str) -> DataFrame:
-    """The local job, run twice into the same outputs: row counts per stage and table."""
+    """The local job: row counts per stage and table."""
     processed = work_dir(spark, "curated")
     url = database_url(spark, "curated")
-    args = (spark, tables.samples_raw(spark, root), tables.devices(spark, root), processed, url)
-    _curate_and_load(*args)
-    return _curate_and_load(*args)
+    return _curate_and_load(spark, tables.samples_raw(spark, root), tables.devices(spark, root), processed, url)
 
 
 CURATE_AND_LOAD_SQL = CLEANED_SAMPLES_CTE + """

@@ -1,6 +1,6 @@
 """Exploration entry point: profile a dataset before choosing its layout.
 
-Runs the file inventory of the dataset's root and, for each table, the schema,
+Lists the files, folders and Parquet row counts of the dataset's root and, for each table, the schema,
 null profile, partition and cluster key candidates and top values, and
 returns them as one long report (``section``, ``table``, ``item``, ``detail``,
 ``value``).  Every profile runs over the whole table; the clustering
@@ -20,7 +20,7 @@ from cellwatch.profiling.columns import (
     partition_key_candidates,
     top_values,
 )
-from cellwatch.profiling.files import file_inventory
+from cellwatch.profiling.files import file_inventory, file_summary, folder_summary
 
 REPORT_SCHEMA = "section string, table string, item string, detail string, value string"
 
@@ -39,10 +39,14 @@ def _rows(df: DataFrame, section: str, table: str, item: str, detail: F.Column |
 
 
 def explore_dataset(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame], order_by: str = "id", inventory_limit: int = 30
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], order_by: str = "id"
 ) -> DataFrame:
     """Profile the files under ``root`` and each table in ``tables``; return one long report."""
-    parts = [_rows(file_inventory(spark, root, inventory_limit), "files", "", "path", F.lit(None), "size_mib")]
+    parts = [
+        _rows(file_inventory(spark, root, None), "files", "", "path", F.lit(None), "size_mib"),
+        _rows(folder_summary(spark, root), "folder_rows", "", "folder", "parquet_files", "rows"),
+        _rows(file_summary(spark, root), "file_rows", "", "file_name", "columns", "rows"),
+    ]
     for name, df in tables.items():
         parts.append(_rows(describe_schema(df), "schema", name, "column_name", "position", "data_type"))
         parts.append(_rows(null_profile(df), "null_pct", name, "column_name", F.lit(None), "null_pct"))

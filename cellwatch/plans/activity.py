@@ -23,16 +23,16 @@ def samples_deduplicated(samples: DataFrame) -> DataFrame:
 def device_daily_activity(samples: DataFrame) -> DataFrame:
     """Per phone and date: samples, first and last sample time, lowest and highest battery level.
 
-    Repeated rows count as samples.  Levels ignore nulls; NaN sorts above
-    every number, so it is the highest level only when present and the lowest
-    only when all levels are NaN.
+    Repeated rows count as samples.  Only levels from 0 to 100 count as lowest
+    or highest; both are null on a day without any.
     """
+    level = F.when(F.col("battery_level").between(0, 100), F.col("battery_level"))
     return samples.groupBy("device_id", "date").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.min("battery_level").alias("min_battery_level"),
-        F.max("battery_level").alias("max_battery_level"),
+        F.min(level).alias("min_battery_level"),
+        F.max(level).alias("max_battery_level"),
     )
 
 
@@ -44,6 +44,7 @@ SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY id) = 1
 # DuckDB statement for device_daily_activity.
 DEVICE_DAILY_ACTIVITY_SQL = CLEANED_SAMPLES_CTE + """
 SELECT device_id, date, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
-       min(battery_level) AS min_battery_level, max(battery_level) AS max_battery_level
+       min(CASE WHEN NOT isnan(battery_level) AND battery_level BETWEEN 0 AND 100 THEN battery_level END) AS min_battery_level,
+       max(CASE WHEN NOT isnan(battery_level) AND battery_level BETWEEN 0 AND 100 THEN battery_level END) AS max_battery_level
 FROM samples GROUP BY device_id, date
 """

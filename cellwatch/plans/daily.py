@@ -113,11 +113,12 @@ def level_and_uptime_by_state(samples: DataFrame) -> DataFrame:
 def landing_battery_by_charger_daily(landing_clean: DataFrame) -> DataFrame:
     """The daily charger view over the typed text feed (see :func:`battery_by_charger_daily`).
 
-    Text values are grouped as the feed stores them, so case and spacing
-    variants stay apart; comparing the result with the raw feed's view shows
-    how the two feeds differ day by day.
+    Battery states and chargers get the raw feed's spelling first, so the two
+    feeds can be compared day by day.
     """
-    return battery_by_charger_daily(landing_clean)
+    from cellwatch.plans.landing import same_spelling
+
+    return battery_by_charger_daily(same_spelling(landing_clean))
 
 
 # DuckDB statement for battery_by_charger_daily.
@@ -165,10 +166,10 @@ ORDER BY date, battery_state
 
 def landing_battery_by_charger_daily_sql() -> str:
     """DuckDB statement for landing_battery_by_charger_daily over the view samples_landing."""
-    from cellwatch.plans.landing import CLEAN_LANDING_SAMPLES_SQL
+    from cellwatch.plans.landing import CLEAN_LANDING_SAMPLES_SQL, SAME_SPELLING_SQL
 
     return f"""
-WITH typed AS ({CLEAN_LANDING_SAMPLES_SQL})
+WITH typed AS (SELECT * {SAME_SPELLING_SQL} FROM ({CLEAN_LANDING_SAMPLES_SQL}))
 SELECT date, charger, battery_state, count(*) AS records, COUNT(DISTINCT device_id) AS unique_devices,
        {rounded_mean_sql("battery_level", 2)} AS avg_battery_level
 FROM typed WHERE charger IS NOT NULL AND battery_state IS NOT NULL

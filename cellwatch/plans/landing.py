@@ -64,15 +64,26 @@ def clean_landing_samples(landing: DataFrame) -> DataFrame:
     return _typed_landing(landing).select(*TYPED_COLUMNS)
 
 
+def same_spelling(typed: DataFrame) -> DataFrame:
+    """Battery states and chargers of the text feed spelled as in the raw feed: trimmed, states capitalised, chargers lower case."""
+    state, charger = F.lower(F.btrim("battery_state")), F.lower(F.btrim("charger"))
+    return typed.withColumns({"battery_state": F.concat(F.upper(F.substring(state, 1, 1)), F.substring(state, 2, 1000)), "charger": charger})
+
+
+# DuckDB text that gives the states and chargers of a typed text feed the raw feed's spelling.
+SAME_SPELLING_SQL = """REPLACE (upper(lower(trim(battery_state, ' '))[1]) || lower(trim(battery_state, ' '))[2:] AS battery_state,
+           lower(trim(charger, ' ')) AS charger)"""
+
+
 def unified_samples(samples: DataFrame, landing: DataFrame) -> DataFrame:
     """Both feeds in one typed table: ``feed`` ('raw' or 'landing'), ``id`` and the 13 typed columns.
 
     ``samples`` are cleaned raw samples; ``landing`` is the text feed as
-    stored.  Resent copies (equal ``id`` within a feed) are kept once; the
+    stored; its battery states and chargers get the raw feed's spelling.  Resent copies (equal ``id`` within a feed) are kept once; the
     shuffle is on (feed, id), which spreads evenly.
     """
     raw = samples.select(F.lit("raw").alias("feed"), "id", *TYPED_COLUMNS)
-    text = _typed_landing(landing).select(F.lit("landing").alias("feed"), "id", *TYPED_COLUMNS)
+    text = same_spelling(_typed_landing(landing)).select(F.lit("landing").alias("feed"), "id", *TYPED_COLUMNS)
     return raw.unionByName(text).dropDuplicates(["feed", "id"])
 
 
@@ -130,7 +141,7 @@ def unified_samples_sql() -> str:
 typed AS ({TYPED_LANDING_SQL}),
 both_feeds AS (
   SELECT 'raw' AS feed, id, {cols} FROM samples
-  UNION ALL SELECT 'landing' AS feed, id, {cols} FROM typed
+  UNION ALL SELECT 'landing' AS feed, id, {cols} FROM (SELECT * {SAME_SPELLING_SQL} FROM typed)
 )
 SELECT * FROM both_feeds QUALIFY row_number() OVER (PARTITION BY feed, id) = 1
 """

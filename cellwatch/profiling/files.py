@@ -37,6 +37,7 @@ def _relative(path_col: str, root: str) -> F.Column:
 
 
 def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | None]:
+    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -50,7 +51,7 @@ def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | N
             meta = pq.ParquetFile(handle).metadata
             names = list(meta.schema.to_arrow_schema().names)
             return True, len(names), names, int(meta.num_rows)
-    except Exception:
+    except pa.ArrowInvalid:  # not a Parquet file; any other error stops the job
         return False, None, None, None
 
 

@@ -125,14 +125,12 @@ def test_uptime_hours_rounds_exact_quotient(spark):
     assert out[0].avg_uptime_hours == 1.6
 
 
-def test_hot_key_split_join_gives_the_same_rows(spark, samples, devices):
-    from cellwatch.operators.joins import hot_keys, join_fact_dimension
+def test_join_scans_the_facts_once(spark, samples, devices):
+    from cellwatch.operators.joins import join_fact_dimension
 
-    assert set(hot_keys(samples, "device_id", 0.2)) == {1, 2, 3}
-    plain = join_fact_dimension(samples, devices, dim_cols=("brand",))
-    split = join_fact_dimension(samples, devices, dim_cols=("brand",), hot_key_share=0.2)
-    assert_same_rows(split.collect(), plain.collect())
-    assert split.count() == 18
+    joined = join_fact_dimension(samples, devices, dim_cols=("brand",))
+    assert joined.count() == 18
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
 
 
 def test_discharge_pairs_across_bucket_edges(spark, devices):
@@ -149,8 +147,9 @@ def test_discharge_pairs_across_bucket_edges(spark, devices):
         (6, 1, T(2024, 3, 1, 12, 45), "Discharging", "unplugged", 39.0, 1),
     ]
     out = brand_discharge_rate(clean_samples(raw_frame(spark, rows)), devices).collect()
-    # Pairs: 9:50->10:20 (2/h), 10:20->10:50 (4/h), 12:00->12:45 (4/3 per h); 10:50->12:00 is over an hour.
-    assert [tuple(r) for r in out] == [("Acme", 1, 3, round((2 + 4 + 4 / 3) / 3, 2))]
+    # Pairs: 9:50->10:20 (1 lost) and 10:20->10:50 (2 lost), 3 in one hour.  10:50->12:00 is over an
+    # hour, and a charging sample lies between 12:00 and 12:45.
+    assert [tuple(r) for r in out] == [("Acme", 1, 2, 3.0)]
 
 
 def test_top_k_breaks_ties_at_the_cut(spark):
@@ -194,3 +193,12 @@ def test_reaggregate_weighs_each_day_once(spark):
     df = spark.createDataFrame(rows, "date date, charger string, battery_state string, records bigint, avg_battery_level double")
     out = reaggregate(df, ["charger", "battery_state"], sums=["records"], avgs=["avg_battery_level"]).collect()
     assert [tuple(r) for r in out] == [("ac", "Full", 16, 75.0)]
+
+
+def test_daily_activity_ignores_impossible_levels(spark):
+    from cellwatch.plans.activity import device_daily_activity
+
+    # Made-up levels of one phone on one day.
+    rows = [(i, 1, T(2024, 3, 1, 9, i), "Full", "ac", level, 1) for i, level in enumerate([-1.0, 20.0, float("nan"), 80.0, None])]
+    out = device_daily_activity(clean_samples(raw_frame(spark, rows))).collect()
+    assert [(r.records, r.min_battery_level, r.max_battery_level) for r in out] == [(5, 20.0, 80.0)]

@@ -66,3 +66,5 @@ def test_explore_dataset_reports_every_section(spark, root):
         for section in ("schema", "null_pct", "partition_key", "cluster_key", "top_value"):
             assert (section, table) in sections
     assert ("files", "") in sections
+    rows = {r.item: r.value for r in report.where("section = 'file_rows'").collect()}
+    assert rows["devices.parquet"] == str(tables.devices(spark, root).count())
