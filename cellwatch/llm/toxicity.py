@@ -176,8 +176,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                scored = next(_score(model)(iter([part.select(["text"])])))
-                yield part.filter(pc.less(scored.column("score"), limit))
+            scored = [part.column("score") for part in _score(model)(iter([batch.select(["text"])]))]
+            yield batch.filter(pc.less(pa.concat_arrays(scored), limit)) if scored else batch
 
     return docs.mapInArrow(run, docs.schema)

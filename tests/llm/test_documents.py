@@ -100,6 +100,13 @@ def test_classifiers_on_held_out_documents(spark, sf_root, odd_docs, module, lab
     assert module.score(odd_docs, untrained).count() == 10
 
 
+def test_dropping_toxic_documents_keeps_long_clean_ones(spark):
+    # Made-up texts of several megabytes in all, every third with a word that the model knows as toxic.
+    model = toxicity.ToxicityModel({4: {"vile": 12.0}}, -0.05, 1.0, 0.0)
+    docs = spark.range(12).coalesce(1).select("id", F.concat(F.repeat(F.lit("plain words "), 100_000), F.when(F.col("id") % 3 == 0, "vile vile vile").otherwise("")).alias("text"))
+    assert sorted(r["id"] for r in toxicity.drop_toxic(docs, model).select("id").collect()) == [i for i in range(12) if i % 3]
+
+
 def test_shards_are_even_and_gapless(spark, odd_docs):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same text").otherwise(F.expr("repeat(cast(id as string), cast(id % 50 as int))")).alias("text"))
     rows = sharding.assign_shards(docs, 8).collect()
