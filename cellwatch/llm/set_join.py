@@ -9,8 +9,8 @@ be linked:
    so linked sets agree on a whole segment.  A key stands for all shingles of a
    segment at once; a passage that many documents share therefore does not
    bring them together.
-2. Sets that meet form clusters.  Large clusters are cut into blocks, and each
-   pair of blocks is one unit of work of bounded size.
+2. Sets that meet form clusters.  Large clusters are cut into bands of similar
+   size and these into blocks; each pair of blocks is one unit of bounded size.
 3. Inside a unit, index lists are skipped by position, and a set's overlaps are
    derived from those of the most similar set already done: only the shingles
    in which the two differ are looked up.
@@ -218,9 +218,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     owners = materialize(profile.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("size")), "owners")
     members = materialize(owners.join(clusters, "set_id"), "members")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    blocks = materialize(members.groupBy("cluster").agg(parts.alias("parts")), "blocks")
+    # Linked sets lie in the same band of sizes or in neighbouring ones, so a large
+    # cluster is cut into bands, each of which also sees the sets of the one below.
+    band = F.floor(F.log("size") / F.log(F.lit(101.0 / percent))).cast("int")
+    large = materialize(members.groupBy("cluster").agg(parts.alias("parts")), "clusters")
+    bands = F.explode(F.when(F.col("parts") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(-1))))
+    banded = materialize(members.join(large, "cluster").withColumn("band", bands).select("owner", "set_id", "size", F.col("band").isin(-1) | (F.col("band") == band), F.xxhash64("cluster", "band").alias("cluster")).toDF("owner", "set_id", "size", "native", "cluster"), "bands")
+    blocks = materialize(banded.groupBy("cluster").agg(parts.alias("parts"), F.max("native").alias("native")).where("native").drop("native"), "blocks")
     units = (
-        members.join(blocks, "cluster")
+        banded.join(blocks, "cluster")
         .withColumn("block", F.expr("cast(pmod(xxhash64(set_id), parts) as int)"))
         .withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
         .select(F.col("owner").alias("doc_id"), "set_id", "cluster", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
