@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cellwatch.session import work_dir
 
+LINKS_AT_ONCE = 1 << 20
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the session's shared folder and read it back.
@@ -40,10 +42,28 @@ def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace links by links from each node to the smallest one it reaches within the batch."""
+    """Replace links by links from each node to the smallest one it reaches within the partition.
+
+    Links are read into stars about ``LINKS_AT_ONCE`` at a time.  Stars that have
+    shrunk to less than half of that stay to take up the next links.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    count = 0
     for batch in batches:
-        nodes, roots = local_components(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["id", "other"])
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        count += batch.num_rows
+        if count >= LINKS_AT_ONCE:
+            held = [local_components(*map(np.concatenate, zip(*held)))]
+            count = len(held[0][0])
+            if count > LINKS_AT_ONCE // 2:
+                yield _links(*held[0])
+                held, count = [], 0
+    if count:
+        yield _links(*local_components(*map(np.concatenate, zip(*held))))
+
+
+def _links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["id", "other"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,7 +74,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and ``component``, one row per node; an empty graph gives an empty frame.
 
     Each round gives a node the smallest label among its neighbours, then the
-    label of that label.  Links are first reduced to stars within each batch,
+    label of that label.  Links are first reduced to stars within each partition,
     twice, so few links and few rounds remain.
     """
     stars = links.toDF("id", "other")
@@ -64,9 +84,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = stars.select(F.explode(F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))).alias("l"))
     edges = materialize(both.select("l.*").distinct(), "links")
     labels = materialize(edges.groupBy("id").agg(F.min("other").alias("label")).select("id", F.least("id", "label").alias("label")), "labels")
+    # Labels already count a node's own; only links between different nodes carry news.
+    edges = edges.where("id <> other")
     while True:
         near = edges.join(labels.toDF("other", "label"), "other").groupBy("id").agg(F.min("label").alias("near"))
-        met = labels.join(near, "id").select("id", F.least("label", "near").alias("label"), F.col("label").alias("was"))
+        met = labels.join(near, "id", "left").select("id", F.least("label", "near").alias("label"), F.col("label").alias("was"))
         met = materialize(met, "labels")
         jumped = met.join(met.select(F.col("id").alias("label"), F.col("label").alias("next")), "label")
         labels = materialize(jumped.select("id", F.least("label", "next").alias("label"), "was"), "labels")
