@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .select(F.col("owner").alias("doc_id"), "set_id", "cluster", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
     )
     placed = texts.join(units, "doc_id").repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
-    links = placed.mapInArrow(_link_units(length, percent), "a long, b long")
+    # Written first, so that finding links and joining them up don't hold two Python workers a task.
+    links = materialize(placed.mapInArrow(_link_units(length, percent), "a long, b long"), "set-links")
     groups = connected_components(links).toDF("owner", "component_id")
 
     return (

@@ -25,12 +25,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold about ``SLICE_BYTES`` of text, one row at least."""
+    """Cut a batch into runs of rows that hold about ``SLICE_BYTES`` of text, one row at least.
+
+    After each batch, memory that Arrow no longer uses goes back to the system,
+    since a Python worker outlives its tasks and would keep it.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
