@@ -613,7 +613,9 @@ def jdbc_batched_append(spark: SparkSession, root: str) -> DataFrame:
     url = database_url(spark, "samples")
     cleaned = tables.cleaned_samples(spark, root)
     jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
-    return jdbc_sinks.read_jdbc(spark, url, "samples", schema=clean_samples_schema())
+    ends = cleaned.agg(F.min("id"), F.max("id")).first()
+    bounds = None if ends[0] is None else (ends[0], ends[1] + 1)
+    return jdbc_sinks.read_jdbc(spark, url, "samples", schema=clean_samples_schema(), partition_column="id", bounds=bounds)
 
 
 JDBC_BATCHED_APPEND_SQL = CLEAN_SAMPLES_SQL

@@ -237,20 +237,13 @@ def column_summary(df: DataFrame) -> DataFrame:
         ).alias("c")
     ).select("c.*")
     counts = _value_pairs(df, fields).groupBy("column_name", "value", "sort_num").agg(F.count(F.lit(1)).alias("n"))
+    # The smallest of (-count, value) is the most frequent value, ties broken by the value's order.
     per_col = counts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"),
-        F.max("n").alias("top_n"),
-    )
-    tops = (
-        counts.join(per_col, "column_name")
-        .where(F.col("n") == F.col("top_n"))
-        .groupBy("column_name")
-        .agg(F.min(F.struct(F.col("sort_num"), F.col("value"))).alias("t"))
-        .select("column_name", F.col("t.value").alias("top_value"))
+        F.min(F.struct((-F.col("n")).alias("rank"), "sort_num", "value"))["value"].alias("top_value"),
     )
     out = (
-        basics.join(per_col.select("column_name", "distinct_values"), "column_name", "left")
-        .join(tops, "column_name", "left")
+        basics.join(per_col, "column_name", "left")
         .select(
             "pos",
             "column_name",

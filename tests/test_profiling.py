@@ -103,6 +103,12 @@ def test_column_summary_counts(spark, raw_root, raw_pandas):
     assert rows["battery_state"].mean is None
 
 
+def test_column_summary_has_no_join_on_counts(spark):
+    plan = P.column_summary(spark.range(9).selectExpr("id", "id % 2 AS odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+    assert [r.top_value for r in P.column_summary(spark.range(9).selectExpr("id", "id % 2 AS odd")).collect()] == ["0", "0"]
+
+
 @pytest.fixture(scope="module")
 def tree(tmp_path_factory, raw_root):
     root = tmp_path_factory.mktemp("tree")

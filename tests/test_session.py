@@ -41,3 +41,16 @@ def test_database_url_prefers_the_session_setting(spark):
         assert entrypoints.database_url(spark, "x") == "jdbc:derby:memory:named;create=true"
     finally:
         spark.conf.unset(entrypoints.DATABASE_URL_SETTING)
+
+
+def test_jobs_run_on_given_paths(spark, tmp_path, capsys, monkeypatch):
+    from cellwatch.jobs import __main__ as jobs_cli
+
+    monkeypatch.setattr(jobs_cli, "build_session", lambda master=None: spark)
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    spark.range(10).repartition(2).write.parquet(source)
+    jobs_cli.main(["publish_new_files", source, target, "--max-files", "1"])
+    assert "1 files published" in capsys.readouterr().out
+    jobs_cli.main(["publish_new_files", source, target])
+    assert "1 files published" in capsys.readouterr().out
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(10))
