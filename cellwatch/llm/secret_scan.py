@@ -25,13 +25,27 @@ KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-# Places where a credential is expected, with words that the pattern above does not know.
-_CONTEXT = re.compile(r"""\b(pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|bearer|private[ _-]?key|access[ _-]?key|api[ _-]?key|pin)\b["']?(?:\x20*[:=]\x20*|\x20+is\x20+)["']?([^\s"'<>,;]{6,})""", re.IGNORECASE | re.ASCII)
+# Places where a credential is expected, with names that the pattern above does not know.
+# Names count inside longer ones (DB_PASSWORD_2, clientSecret), but not inside other words
+# (secretary, compass).  The value is only looked at, so one that names a credential is a place too.
+_CONTEXT = re.compile(
+    r"""(?:
+        (?:
+            (?:password|passwd|passphrase|passcode|pwd|secret|token|credential|(?:private|access|api)[ _-]?key)s?
+            | (?-i:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])) (?:pass|auth|authorization|bearer|pin)
+        )
+        (?-i:(?![A-Za-z])|(?<=[a-z])(?=[A-Z])) [\w.-]{0,64} ["']?
+        (?:\x20*[:=]\x20*|\x20+is\x20+) ["']? (?:(?:bearer|basic)\x20+)?
+        | (?<![A-Za-z])bearer\x20+
+    )
+    (?=([^\s"'<>,;]{6,}))""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
 _MAYBE = {
     "assign": r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
     "access": r"AKIA[A-Z0-9]{12}",
     "hex": r"[0-9a-f]{32}",
-    "guess": r"(?i)(pass|pwd|secret|token|credential|auth|bearer|key|pin)\w*[\"']?(\x20*[:=]|\x20+is\x20)",
+    "guess": r"(?i)(pass|pwd|secret|token|credential|auth|bearer|key|pin)[\w.-]*[\"']?(\x20*[:=]|\x20+is\x20)|bearer\x20",
 }
 
 # Words that guessers try first, most common ones first.
@@ -96,11 +110,14 @@ def find_secrets(text: str, min_cost: float = 9.0, kinds: tuple[str, ...] = KIND
     if "hex" in kinds:
         found += [(*m.span(), 2, guess_cost(m[0])) for m in _HEX.finditer(text) if len(m[0]) >= 32]
     if "guess" in kinds:
-        base = list(found)
+        base, judged = list(found), 0
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(2)
-            if not any(a < end and start < b for a, b, _, _ in base) and (cost := guess_cost(m[2])) >= min_cost and not m[2].isalpha():
+            start, end = m.span(1)
+            if start < judged or any(a < end and start < b for a, b, _, _ in base):
+                continue
+            if (cost := guess_cost(m[1])) >= min_cost and not m[1].isalpha():
                 found.append((start, end, 3, cost))
+                judged = end
     return [(a, b, KINDS[kind], cost) for a, b, kind, cost in sorted(found, key=lambda s: (s[0], s[2]))]
 
 

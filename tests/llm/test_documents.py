@@ -168,5 +168,31 @@ def test_secrets(spark, odd_docs):
     assert clean.where("text is null").count() == 1
 
 
+@pytest.mark.parametrize(
+    "before,value",
+    [
+        # The credentials are made up for this test.
+        ("AWS_SECRET_ACCESS_KEY=", "wJ4lrXUt/nFEMI+K7MD9bPxRfiCYzq3vT8sLk2Qa"),
+        ("export DB_PASSWORD=", "Zr7!kq9$Lw2m"),
+        ("PGPASSWORD_2: '", "Zr7!kq9$Lw2m"),
+        ('{"clientSecretValue": "', "Zr7!kq9$Lw2m"),
+        ("spring.mail.pass.main=", "Zr7!kq9$Lw2m"),
+        ("Authorization: Bearer ", "q8Zt.v3Kx-91mPw_77"),
+        ("auth: Bearer ", "q8Zt.v3Kx-91mPw_77"),
+        ("Authorization: Basic ", "cTh6dDp2M2t4OTFt"),
+        ("auth: password: ", "Zr7!kq9$Lw2m"),
+    ],
+)
+def test_secrets_behind_longer_names(spark, before, value):
+    text = f"first {before}{value}"
+    clean = secret_scan.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"]
+    assert clean.startswith("first ") and value not in clean and clean.endswith("[SECRET]")
+
+
+def test_names_inside_other_words_hold_no_secrets():
+    for name in ("secretary", "Compass", "author", "SPINNER", "tokenizer"):
+        assert secret_scan.find_secrets(f"{name}: Zr7!kq9$Lw2m") == []
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("folder", "name.json") == os.path.join("folder", "name.json")
