@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cellwatch.llm.text import text_slices
+from cellwatch.llm.word_list import WORDS
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -48,13 +49,14 @@ _MAYBE = {
     "guess": r"(?i)(pass|pwd|secret|token|credential|auth|bearer|key|pin)[\w.-]*[\"']?(\x20*[:=]|\x20+is\x20)|bearer\x20",
 }
 
-# Words that guessers try first, most common ones first.
+# Words that guessers try first, most common ones first; those of ordinary texts follow.
 COMMON_WORDS = (
     "password pass admin user test secret login welcome changeme default example sample dummy token key root guest master demo "
     "hello love dragon monkey summer winter spring autumn football baseball sunshine princess shadow letmein qwerty abc "
     "monday friday january march april june july august october december your my the this here value none null true false xxx"
 ).split()
-_WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
+_WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *WORDS]))}
+_LONGEST_WORD = max(map(len, _WORD_COST))
 _KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {pair for row in _KEYBOARD for line in (row, row[::-1]) for pair in zip(line, line[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
@@ -85,7 +87,7 @@ def guess_cost(value: str) -> float:
             best = min(best, cost[repeat] + _character_cost(lower[i]) + math.log10(end - repeat))
         if end - walk >= 3:
             best = min(best, cost[walk] + math.log10(40 * (end - walk)))
-        for size in range(2, min(9, end) + 1):
+        for size in range(2, min(_LONGEST_WORD, end) + 1):
             word = lower[end - size : end]
             if word in _WORD_COST:
                 best = min(best, cost[end - size] + _WORD_COST[word] + (0 if value[end - size : end] == word else math.log10(2)))
@@ -99,8 +101,9 @@ def find_secrets(text: str, min_cost: float = 9.0, kinds: tuple[str, ...] = KIND
     """Secrets of a text as (start, end, kind, guess cost), by start and then kind.
 
     Positions count code points; the end is exclusive.  Pattern matches may
-    overlap across kinds.  A ``guess`` is a value that no pattern covers and that
-    takes at least ``10 ** min_cost`` guesses.
+    overlap across kinds.  A ``guess`` is a whole value that no pattern covers in
+    full and that takes at least ``10 ** min_cost`` guesses or that a pattern
+    covers in part.
     """
     found = []
     if "assign" in kinds:
@@ -113,9 +116,10 @@ def find_secrets(text: str, min_cost: float = 9.0, kinds: tuple[str, ...] = KIND
         base, judged = list(found), 0
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            if start < judged or any(a < end and start < b for a, b, _, _ in base):
+            if start < judged or any(a <= start and end <= b for a, b, _, _ in base):
                 continue
-            if (cost := guess_cost(m[1])) >= min_cost and not m[1].isalpha():
+            cost = guess_cost(m[1])
+            if cost >= min_cost or any(a < end and start < b for a, b, _, _ in base):
                 found.append((start, end, 3, cost))
                 judged = end
     return [(a, b, KINDS[kind], cost) for a, b, kind, cost in sorted(found, key=lambda s: (s[0], s[2]))]

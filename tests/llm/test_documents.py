@@ -189,6 +189,14 @@ def test_secrets_behind_longer_names(spark, before, value):
     assert clean.startswith("first ") and value not in clean and clean.endswith("[SECRET]")
 
 
+def test_secrets_of_letters_and_partly_matched_values(spark):
+    # The credentials are made up for this test.
+    texts = {"passphrase: qzxjkvbnpwmt": "passphrase: [SECRET]", "password=Summer2024!x9$kQ now": "[SECRET] now", "password=password!a": "[SECRET]"}
+    plain = ["The secret is patience", "the password is required", "the access key is understanding", "The passphrase is unavailable."]
+    docs = spark.createDataFrame([(t,) for t in [*texts, *plain]], "text string")
+    assert [r["text"] for r in secret_scan.redact(docs).collect()] == [*texts.values(), *plain]
+
+
 def test_names_inside_other_words_hold_no_secrets():
     for name in ("secretary", "Compass", "author", "SPINNER", "tokenizer"):
         assert secret_scan.find_secrets(f"{name}: Zr7!kq9$Lw2m") == []
