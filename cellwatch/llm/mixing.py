@@ -6,6 +6,8 @@ Each slot goes to the released block that is due first.  Every prefix of the
 mix then holds less than one block more or less of each source than its weight
 asks for.  Weights are whole blocks per cycle, so one cycle is scheduled and
 repeated, and each document's place follows from its number within its source.
+Where sources are to last equally long, the cycle is the whole mix, which makes
+the weights exact however rare a source is.
 
 Everything runs as DataFrame operations.
 """
@@ -23,40 +25,61 @@ from cellwatch.llm.components import materialize
 PARTS = 1024
 
 
-def _schedule(weights: DataFrame) -> DataFrame:
-    """One cycle: ``source_key``, ``turn`` (block of the source in the cycle), ``slot``, ``cycle_slots``.
+def _schedule(weights: DataFrame, stretch: int) -> DataFrame:
+    """One cycle: ``source_key``, ``turn`` (block of the source in the cycle), ``slot``.
 
     ``weights`` has ``source_key`` and ``weight``, whole blocks per cycle.  The
     schedule is a fold over the slots with the number of blocks served so far
-    of each source as its state.
+    of each source as its state.  A first fold keeps only the state before each
+    stretch of slots; the stretches are then listed in parallel.
     """
-    cycle = weights.agg(F.array_sort(F.collect_list(F.struct("source_key", "weight"))).alias("sources"), F.sum("weight").alias("cycle_slots")).where("cycle_slots > 0")
-    fold = """
+    cycle = weights.agg(F.array_sort(F.collect_list(F.struct("source_key", "weight"))).alias("sources"), F.sum("weight").alias("slots")).where("slots > 0")
+
+    def turn(served: str, slot: str, result: str) -> str:
+        """``result`` for the source ``next.i`` whose released block is due first."""
+        return f"""transform(
+            array(array_min(transform(sources, (s, i) ->
+                if({served}[i] < s.weight and {served}[i] * slots div s.weight <= {slot},
+                   named_struct('due', (({served}[i] + 1) * slots + s.weight - 1) div s.weight, 'i', i),
+                   null)))),
+            next -> {result})[0]"""
+
+    def serve(served: str) -> str:
+        return f"transform({served}, (n, i) -> if(i = next.i, n + 1L, n))"
+
+    def slots_from(first: str) -> str:
+        return f"sequence({first}, least({first} + {stretch}, slots) - 1)"
+
+    states = f"""
+        aggregate(
+            sequence(0L, (slots - 1) div {stretch}),
+            named_struct('served', transform(sources, s -> 0L), 'before', cast(array() as array<array<bigint>>)),
+            (state, part) -> named_struct(
+                'served', aggregate({slots_from(f"part * {stretch}")}, state.served, (served, slot) -> {turn("served", "slot", serve("served"))}),
+                'before', array_append(state.before, state.served)),
+            state -> state.before)
+    """
+    order = f"""
         aggregate(
-            sequence(0, cycle_slots - 1),
-            named_struct('served', transform(sources, s -> 0L), 'order', cast(array() as array<int>)),
-            (state, slot) -> transform(
-                array(array_min(transform(sources, (s, i) ->
-                    if(state.served[i] < s.weight and state.served[i] * cycle_slots div s.weight <= slot,
-                       named_struct('due', ((state.served[i] + 1) * cycle_slots + s.weight - 1) div s.weight, 'i', i),
-                       null)))),
-                next -> named_struct(
-                    'served', transform(state.served, (n, i) -> if(i = next.i, n + 1L, n)),
-                    'order', array_append(state.order, next.i)))[0],
+            {slots_from("first")},
+            named_struct('served', before, 'order', cast(array() as array<struct<i: int, turn: bigint>>)),
+            (state, slot) -> {turn("state.served", "slot", f"named_struct('served', {serve('state.served')}, 'order', array_append(state.order, named_struct('i', next.i, 'turn', state.served[next.i])))")},
             state -> state.order)
     """
-    slots = cycle.select("sources", "cycle_slots", F.posexplode(F.expr(fold)).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("source_key").orderBy("slot")) - 1
-    return slots.select(F.expr("sources[i].source_key").alias("source_key"), F.expr("sources[i].weight").alias("weight"), "slot", "cycle_slots").withColumn("turn", turn)
+    stretches = materialize(cycle.select("sources", "slots", F.posexplode(F.expr(states)).alias("part", "before")), "mix-stretches")
+    # With a stated number, adaptive execution does not join these small but slow partitions.
+    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = stretches.repartition(tasks, "part").withColumn("first", F.expr(f"part * {stretch}L")).select("sources", "first", F.posexplode(F.expr(order)).alias("at", "block"))
+    return listed.select(F.expr("sources[block.i].source_key").alias("source_key"), "block.turn", (F.col("first") + F.col("at")).alias("slot"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_rows: int = 1, cycle: int = 1000) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
     ``weights`` gives whole blocks per cycle for each source; sources it does not
-    name get one.  Without it, the weights follow the sources' numbers of
-    documents, in cycles of about ``cycle`` blocks, so that all sources last
-    equally long.  Blocks hold ``block_rows`` documents.
+    name get one.  Without it, the weights are the sources' numbers of blocks, so
+    that all sources last equally long.  Blocks hold ``block_rows`` documents.
+    Tasks list the schedule in stretches of ``cycle`` slots.
 
     Adds to the columns of ``docs``: ``mix_position`` (order of the mix),
     ``mix_block`` (number of the block within its source), ``mix_release`` and
@@ -78,19 +101,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
 
     counts = parts.groupBy("_key").agg(F.sum("n").alias("n"))
     if weights is None:
-        share = F.greatest(F.lit(1), F.round(F.col("n") * cycle / F.sum("n").over(Window.partitionBy(F.lit(0)))))
-        blocks = counts.select(F.col("_key").alias("source_key"), share.cast("long").alias("weight"))
+        blocks = counts.select(F.col("_key").alias("source_key"), F.expr(f"(n + {block_rows} - 1) div {block_rows}").alias("weight"))
     else:
         given = F.create_map(*(F.lit(x) for k, v in weights.items() for x in (f"={k}", int(v)))) if weights else F.create_map().cast("map<string,int>")
         blocks = counts.select(F.col("_key").alias("source_key"), F.greatest(F.lit(1), F.coalesce(F.try_element_at(given, F.col("_key")), F.lit(1))).cast("long").alias("weight"))
-    schedule = materialize(_schedule(blocks), "mix-schedule")
-    summary = schedule.groupBy("source_key").agg(F.first("weight").alias("_weight"), F.first("cycle_slots").alias("_slots"), F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("_turns"))
+    schedule = materialize(_schedule(blocks, cycle), "mix-schedule").toDF("_key", "_turn", "_slot")
+    if weights is not None:
+        # Short cycles have many documents for each turn.
+        schedule = F.broadcast(schedule)
+    summary = blocks.select(F.col("source_key").alias("_key"), F.col("weight").alias("_weight")).crossJoin(blocks.agg(F.sum("weight").alias("_slots")))
 
-    # The summary has a row for each source and a number for each slot of one cycle.
     number = F.row_number().over(Window.partitionBy("_key", "_part").orderBy("_order", "doc_id")) - 1
-    placed = parted.withColumn("_number", number).join(offsets, ["_key", "_part"]).join(F.broadcast(summary), F.col("_key") == F.col("source_key"))
+    placed = parted.withColumn("_number", number).join(offsets, ["_key", "_part"]).join(F.broadcast(summary), "_key")
     placed = placed.withColumn("_number", F.col("_number") + F.col("_before")).withColumn("mix_block", F.expr(f"_number div {block_rows}"))
-    slot = F.expr("mix_block div _weight * _slots + _turns[cast(mix_block % _weight as int)].slot")
+    placed = placed.withColumn("_turn", F.expr("mix_block % _weight")).join(schedule, ["_key", "_turn"])
+    slot = F.expr("mix_block div _weight * _slots + _slot")
     return placed.select(
         *(F.col(f"`{c}`") for c in docs.columns),
         (slot * block_rows + F.col("_number") % block_rows).alias("mix_position"),

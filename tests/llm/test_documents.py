@@ -137,6 +137,17 @@ def test_mix_stays_within_one_block(spark, odd_docs):
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_rare_sources_last_as_long_as_the_others(spark):
+    docs = spark.range(20_011).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.expr("case when id < 4 then 'rare' when id < 33 then 'few' when id < 7000 then 'some' else 'most' end").alias("source"))
+    rows = sorted(mixing.mix_sources(docs).select("source", "mix_position").collect(), key=lambda r: r["mix_position"])
+    assert [r["mix_position"] for r in rows] == list(range(20_011))
+    total = {"rare": 4, "few": 29, "some": 6967, "most": 13_011}
+    seen = dict.fromkeys(total, 0)
+    for n, r in enumerate(rows, 1):
+        seen[r["source"]] += 1
+        assert all(abs(seen[s] * len(rows) - k * n) < len(rows) for s, k in total.items())
+
+
 def test_packing_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
