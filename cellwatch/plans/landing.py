@@ -67,7 +67,7 @@ def clean_landing_samples(landing: DataFrame) -> DataFrame:
 def same_spelling(typed: DataFrame) -> DataFrame:
     """Battery states and chargers of the text feed spelled as in the raw feed: trimmed, states capitalised, chargers lower case."""
     state, charger = F.lower(F.btrim("battery_state")), F.lower(F.btrim("charger"))
-    return typed.withColumns({"battery_state": F.concat(F.upper(F.substring(state, 1, 1)), F.substring(state, 2, 1000)), "charger": charger})
+    return typed.withColumns({"battery_state": F.concat(F.upper(F.substring(state, 1, 1)), F.substr(state, F.lit(2))), "charger": charger})
 
 
 # DuckDB text that gives the states and chargers of a typed text feed the raw feed's spelling.

@@ -126,3 +126,10 @@ def test_text_ending_in_a_line_break_is_refused(spark):
     df = spark.createDataFrame([("2023-03-01 10:00:00\n", "12\n", "1.5\n")], "t string, i string, n string")
     row = df.select(parsing.parse_timestamp("t"), parsing.parse_device_id("i"), parsing.parse_decimal("n")).first()
     assert tuple(row) == (None, None, None)
+
+
+def test_long_battery_states_keep_their_ends(spark):
+    from cellwatch.plans.landing import same_spelling
+
+    states = spark.createDataFrame([("x" * 2000 + end, "ac") for end in "ab"], "battery_state string, charger string")
+    assert {r["battery_state"] for r in same_spelling(states).collect()} == {"X" + "x" * 1999 + end for end in "ab"}
