@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 - ``packing``: cost-balanced token sequences
 - ``near_vectors``: near-duplicate embeddings with cover trees
 - ``token_files``: document lengths in flat token files
+- ``contamination``: benchmark passages found with suffix arrays
+- ``vector_codes``: vectors compressed to one byte a part
+- ``spelling``: frequent words and the words that they are variants of
 
 ``queries`` applies them to the tables of a dataset folder.
 """

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import inner_product, mixing, near_vectors, packing, quality, secret_scan, set_join, sharding, toxicity
+from cellwatch.llm import contamination, inner_product, mixing, near_vectors, packing, quality, secret_scan, set_join, sharding, toxicity, vector_codes
+from cellwatch.llm.components import materialize
 from cellwatch.llm.tokens import tokenizer_file
 from cellwatch.sources.parquet import read_table
 
@@ -77,3 +80,21 @@ def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = Non
     """Every document's pieces in sequences of 4096 tokens, with a checksum of their ids."""
     pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer or tokenizer_file(), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words inside 10-word passages of benchmark items, with the number and a digest of those items."""
+    found = contamination.find_passages(*(read_table(spark, root, t) for t in ("documents", "benchmark")), length=10)
+    items = F.array_sort(F.transform("matches", lambda m: m["item_id"]))
+    digest = F.sha2(F.array_join(items, ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("matches").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "matches")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes, with its squared error, that of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, root, "embeddings")
+    books = vector_codes.fit(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(vector_codes.encode(vectors, books, keep=("vec_id", "label")), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label")), "left").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

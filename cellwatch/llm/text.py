@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,16 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
     pa.default_memory_pool().release_unused()
 
 
+def map_bytes(texts: pa.Array, change: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """Texts whose UTF-8 bytes were changed, all at once, by a function that keeps their number and valid UTF-8; a null becomes empty."""
+    texts = pc.fill_null(texts, "")
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, width)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, width)
+    held = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.empty(0, np.uint8)
+    return pa.Array.from_buffers(texts.type, len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(change(held))])
+
+
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words between ASCII white space of each text (null: none).
 
