@@ -1,15 +1,15 @@
 """Runnable queries over a dataset root.
 
 Each function takes a ``SparkSession`` and the root folder holding
-``samples_raw.parquet``, ``devices.parquet`` and ``samples_landing.parquet``,
-runs one query or job over the whole tables and returns its result as a
+``samples_raw.parquet``, ``devices.parquet``, ``samples_landing.parquet`` and
+``sample_receipts.parquet``, runs one query or job over the whole tables and returns its result as a
 DataFrame.  Jobs that write (tables, files, databases, streams) write into a
 fresh folder under the session's shared folder (``spark.checkpoint.dir``) and
 return what they wrote, read back.
 
 Where SQL can state a query's result, a DuckDB statement over views named
-``samples_raw``, ``devices`` and ``samples_landing`` sits next to it; the
-tests compare the two.
+``samples_raw``, ``devices``, ``samples_landing`` and ``sample_receipts`` sits
+next to it; the tests compare the two.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from cellwatch import tables
 from cellwatch.functions import calendar
 from cellwatch.jobs.curate import curate_and_load as _curate_and_load
 from cellwatch.jobs.explore import explore_dataset as _explore_dataset
+from cellwatch.jobs import quarantine
 from cellwatch.operators import aggregates, filters, ordering, windows
 from cellwatch.operators.joins import join_fact_dimension as _join_fact_dimension
 from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rename as _project_rename
-from cellwatch.plans import activity, brands, daily, discharge, landing
+from cellwatch.plans import activity, arrivals, brands, daily, discharge, enriched, landing, sessions
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
 from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, RAW_SAMPLE_COLUMNS, clean_samples_schema, devices_schema
@@ -275,6 +276,50 @@ def landing_battery_by_charger_daily(spark: SparkSession, root: str) -> DataFram
 LANDING_BATTERY_BY_CHARGER_DAILY_SQL = daily.landing_battery_by_charger_daily_sql()
 
 
+def charging_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each phone's charging sessions: runs of charging samples at most an hour apart."""
+    return sessions.charging_sessions(tables.cleaned_samples(spark, root))
+
+
+CHARGING_SESSIONS_SQL = sessions.CHARGING_SESSIONS_SQL
+
+
+def late_arrival_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival date: samples, and those that arrived more than a day after their stored clock."""
+    return arrivals.late_arrival_share(tables.samples_raw(spark, root), tables.sample_receipts(spark, root))
+
+
+LATE_ARRIVAL_SHARE_SQL = arrivals.LATE_ARRIVAL_SHARE_SQL
+
+
+def phone_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month in which phones first reported: how many still report in each later month."""
+    return arrivals.phone_retention(tables.samples_raw(spark, root), tables.sample_receipts(spark, root))
+
+
+PHONE_RETENTION_SQL = arrivals.PHONE_RETENTION_SQL
+
+
+def enrich_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table of samples with their phone's facts at sample time, stored by date; a full read."""
+    db, _ = work_database(spark, "serving")
+    wide = enriched.enrich_samples(tables.cleaned_samples(spark, root), tables.devices(spark, root))
+    return table_sinks.ctas_partitioned_clustered(wide, f"`{db}`.samples_enriched").select(*wide.columns)
+
+
+ENRICH_SAMPLES_SQL = enriched.ENRICH_SAMPLES_SQL
+
+
+def quarantine_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Raw samples split into passed and quarantined ones; the quarantine with its reasons."""
+    out = work_dir(spark, "checked")
+    _passed, held = quarantine.quarantine_samples(tables.samples_raw(spark, root), tables.devices(spark, root), out)
+    return held.select("id", "device_id", "timestamp", "battery_level", "reasons")
+
+
+QUARANTINE_SAMPLES_SQL = quarantine.QUARANTINE_SQL
+
+
 # ------------------------------------------------------------ relational building blocks
 
 
@@ -597,12 +642,18 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
 EXPORT_CSV_SQL = "SELECT * FROM devices"
 
 
+def _id_bounds(df: DataFrame) -> tuple[int, int] | None:
+    """The range of ids, by which a database table is read in parallel parts."""
+    low, high = df.agg(F.min("id"), F.max("id")).first()
+    return None if low is None else (low, high + 1)
+
+
 def jdbc_replace(spark: SparkSession, root: str) -> DataFrame:
     """Devices written to a database table that is dropped and recreated; the table read back."""
     url = database_url(spark, "devices")
     devices = tables.devices(spark, root)
     jdbc_sinks.jdbc_replace(devices, url, "devices", batch_size=1000)
-    return jdbc_sinks.read_jdbc(spark, url, "devices", schema=devices_schema())
+    return jdbc_sinks.read_jdbc(spark, url, "devices", schema=devices_schema(), partition_column="id", bounds=_id_bounds(devices))
 
 
 JDBC_REPLACE_SQL = "SELECT * FROM devices"
@@ -613,9 +664,7 @@ def jdbc_batched_append(spark: SparkSession, root: str) -> DataFrame:
     url = database_url(spark, "samples")
     cleaned = tables.cleaned_samples(spark, root)
     jdbc_sinks.jdbc_batched_append(cleaned, url, "samples", batch_size=5000, writers=8)
-    ends = cleaned.agg(F.min("id"), F.max("id")).first()
-    bounds = None if ends[0] is None else (ends[0], ends[1] + 1)
-    return jdbc_sinks.read_jdbc(spark, url, "samples", schema=clean_samples_schema(), partition_column="id", bounds=bounds)
+    return jdbc_sinks.read_jdbc(spark, url, "samples", schema=clean_samples_schema(), partition_column="id", bounds=_id_bounds(cleaned))
 
 
 JDBC_BATCHED_APPEND_SQL = CLEAN_SAMPLES_SQL

@@ -37,6 +37,11 @@ def _relative(path_col: str, root: str) -> F.Column:
 
 
 def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | None]:
+    """Readability, column count, column names and rows of a Parquet file.
+
+    Only contents that are no valid footer make a file unreadable.  A file system that
+    cannot be reached, or is not supported, raises an error.
+    """
     import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
@@ -45,14 +50,21 @@ def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | N
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
     uri = uri.replace("s3a://", "s3://", 1)
+    fs, inner = pafs.FileSystem.from_uri(uri)
+    with fs.open_input_file(inner) as handle:
+        size = handle.size()
+        # A file ends with its footer, the footer's length in four bytes, and a magic word.
+        end = handle.read_at(min(size, 8), max(0, size - 8))
+        footer = int.from_bytes(end[:4], "little") + 8
+        if len(end) < 8 or end[4:] != b"PAR1" or footer > size:
+            return False, None, None, None
+        tail = handle.read_at(footer, size - footer)
     try:
-        fs, inner = pafs.FileSystem.from_uri(uri)
-        with fs.open_input_file(inner) as handle:
-            meta = pq.ParquetFile(handle).metadata
-            names = list(meta.schema.to_arrow_schema().names)
-            return True, len(names), names, int(meta.num_rows)
-    except pa.ArrowInvalid:  # not a Parquet file; any other error stops the job
+        meta = pq.ParquetFile(pa.BufferReader(tail)).metadata
+        names = list(meta.schema.to_arrow_schema().names)
+    except (pa.ArrowException, OSError):  # the bytes are here, so this is damage, not a failed read
         return False, None, None, None
+    return True, len(names), names, int(meta.num_rows)
 
 
 def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,7 @@ from cellwatch.sinks.files import (
     sorted_lookup_layout,
     write_parquet_overwrite,
 )
-from cellwatch.sinks.jdbc import create_index, jdbc_batched_append, jdbc_count, jdbc_replace, read_jdbc
+from cellwatch.sinks.jdbc import create_index, jdbc_batched_append, jdbc_count, jdbc_replace, read_jdbc, text_columns
 from cellwatch.sinks.tables import (
     create_or_replace_view,
     ctas_clustered,
@@ -33,5 +33,6 @@ __all__ = [
     "read_csv",
     "read_jdbc",
     "sorted_lookup_layout",
+    "text_columns",
     "write_parquet_overwrite",
 ]

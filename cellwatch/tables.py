@@ -1,7 +1,8 @@
 """Loading the telemetry tables from a dataset root.
 
-A dataset root holds ``samples_raw.parquet``, ``devices.parquet`` and
-``samples_landing.parquet`` (each a file or a folder of part files).
+A dataset root holds ``samples_raw.parquet``, ``devices.parquet``,
+``samples_landing.parquet`` and ``sample_receipts.parquet`` (each a file or a
+folder of part files).
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ def samples_landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "samples_landing")
 
 
+def sample_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """The server's log of received samples: one line per delivery of a sample."""
+    return read_table(spark, root, "sample_receipts")
+
+
 def cleaned_samples(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned samples (42 columns) computed from the raw table."""
     return clean_samples(samples_raw(spark, root))

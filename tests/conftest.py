@@ -53,7 +53,7 @@ def duck(sf_root):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("samples_raw", "devices", "samples_landing"):
+    for t in ("samples_raw", "devices", "samples_landing", "sample_receipts"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_root}/{t}.parquet')")
     yield con
     con.close()

@@ -51,6 +51,11 @@ CASES = {
     "column_summary": (E.column_summary, E.COLUMN_SUMMARY_SQL),
     "unified_samples": (E.unified_samples, E.UNIFIED_SAMPLES_SQL),
     "feed_overlap_daily": (E.feed_overlap_daily, E.FEED_OVERLAP_DAILY_SQL),
+    "charging_sessions": (E.charging_sessions, E.CHARGING_SESSIONS_SQL),
+    "late_arrival_share": (E.late_arrival_share, E.LATE_ARRIVAL_SHARE_SQL),
+    "phone_retention": (E.phone_retention, E.PHONE_RETENTION_SQL),
+    "enrich_samples": (E.enrich_samples, E.ENRICH_SAMPLES_SQL),
+    "quarantine_samples": (E.quarantine_samples, E.QUARANTINE_SAMPLES_SQL),
 }
 
 # Ordered results: the row order is part of the answer.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellwatch import tables
 from cellwatch.jobs import build_warehouse, curate_and_load, explore_dataset
 from cellwatch.plans.daily import battery_by_charger_daily, battery_level_daily
+from cellwatch.sinks import create_index
 from tests.conftest import data_root
 
 
@@ -68,3 +69,13 @@ def test_explore_dataset_reports_every_section(spark, root):
     assert ("files", "") in sections
     rows = {r.item: r.value for r in report.where("section = 'file_rows'").collect()}
     assert rows["devices.parquet"] == str(tables.devices(spark, root).count())
+
+
+def test_curate_and_load_indexes_the_samples(spark, root, tmp_path):
+    """The database knows an index on both lookup columns, and creating it again is no error."""
+    url = "jdbc:derby:memory:indexed;create=true"
+    curate_and_load(spark, tables.samples_raw(spark, root), tables.devices(spark, root), str(tmp_path / "processed"), url)
+    query = "SELECT c.CONGLOMERATENAME AS name FROM SYS.SYSCONGLOMERATES c JOIN SYS.SYSTABLES t ON c.TABLEID = t.TABLEID WHERE t.TABLENAME = 'SAMPLES' AND c.ISINDEX"
+    found = [r[0] for r in spark.read.format("jdbc").option("url", url).option("query", query).load().collect()]
+    assert found == ["SAMPLES_BATTERY_STATE_TIMESTAMP_IDX"]
+    assert create_index(spark, url, "samples", ["battery_state", "timestamp"])

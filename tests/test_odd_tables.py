@@ -16,6 +16,7 @@ ODD_CASES = [
     "device_daily_activity", "brand_discharge_rate", "clean_landing_samples", "cast_timestamp",
     "landing_battery_by_charger_daily", "null_profile", "cluster_key_candidates", "top_values", "export_csv",
     "column_summary", "unified_samples", "feed_overlap_daily",
+    "charging_sessions", "late_arrival_share", "phone_retention", "enrich_samples", "quarantine_samples",
 ]
 
 
@@ -29,7 +30,7 @@ def odd_duck(odd_root):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("samples_raw", "devices", "samples_landing"):
+    for t in ("samples_raw", "devices", "samples_landing", "sample_receipts"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_root}/{t}.parquet')")
     yield con
     con.close()

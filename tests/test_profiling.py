@@ -221,3 +221,25 @@ def test_profiles_on_made_up_odd_rows(spark):
     tops = {(r["column_name"], r["rank"]): (r["value"], r["count"]) for r in P.top_values(df).collect()}
     assert tops[("label", 1)] == ("a", 2) and tops[("label", 2)] == (" ", 1) and tops[("label", 3)] == ("A", 1)
     assert tops[("level", 1)] == ("1.5", 2) and tops[("level", 2)] == ("NaN", 1)
+
+
+def test_damaged_footers_are_reported_and_the_rest_go_on(spark, tmp_path):
+    spark.range(5).coalesce(1).write.parquet(str(tmp_path / "t"))
+    whole = next((tmp_path / "t").glob("part-*.parquet")).read_bytes()
+    size = int.from_bytes(whole[-8:-4], "little")
+    damage = {
+        "cut": whole[: len(whole) // 2], "empty": b"", "short": b"PAR1", "no-footer": whole[:-size - 8] + b"\xff" * size + whole[-8:],
+        "long-footer": whole[:-8] + b"\xff\xff\xff\x7fPAR1", "text": b"not a Parquet file",
+    }
+    for name, content in damage.items():
+        (tmp_path / "t" / f"{name}.parquet").write_bytes(content)
+    rows = {r.file_name: r for r in PF.file_summary(spark, str(tmp_path / "t")).collect()}
+    bad = {f"{name}.parquet" for name in damage}
+    assert {name for name, r in rows.items() if not r.readable} == bad
+    assert [(r.columns, r.column_names, r.rows) for name, r in rows.items() if name not in bad] == [(1, ["id"], 5)]
+    assert all((rows[name].columns, rows[name].column_names, rows[name].rows) == (None, None, None) for name in bad)
+
+
+def test_unsupported_file_system_is_an_error():
+    with pytest.raises(Exception, match="[Uu]nrecognized filesystem"):
+        PF._read_footer("dbfs:/lake/part-0000.parquet")
