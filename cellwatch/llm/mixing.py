@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.components import materialize
 
+# Slots of a whole mix, by which the size of a block is chosen.
+SLOTS = 100_000
 # Documents of a source are numbered in so many parallel parts.
 PARTS = 1024
 
@@ -73,13 +75,14 @@ def _schedule(weights: DataFrame, stretch: int) -> DataFrame:
     return listed.select(F.expr("sources[block.i].source_key").alias("source_key"), "block.turn", (F.col("first") + F.col("at")).alias("slot"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_rows: int = 1, cycle: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_rows: int | None = None, cycle: int = 1000) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
     ``weights`` gives whole blocks per cycle for each source; sources it does not
     name get one.  Without it, the weights are the sources' numbers of blocks, so
-    that all sources last equally long.  Blocks hold ``block_rows`` documents.
-    Tasks list the schedule in stretches of ``cycle`` slots.
+    that all sources last equally long.  Blocks hold ``block_rows`` documents; a source's
+    last block may hold fewer.  By default they are so large that the whole mix has about
+    ``SLOTS`` of them, so the schedule's length does not grow with the table.  Tasks list the schedule in stretches of ``cycle`` slots.
 
     Adds to the columns of ``docs``: ``mix_position`` (order of the mix),
     ``mix_block`` (number of the block within its source), ``mix_release`` and
@@ -91,13 +94,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
     """
     added = ("mix_position", "mix_block", "mix_release", "mix_due", "mix_weight")
     docs = docs.drop(*added)
-    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    order = F.xxhash64("doc_id", "text")
-    parted = docs.withColumns({"_key": key, "_part": F.pmod(order, F.lit(PARTS)), "_order": order})
+    # Numbered names keep the caller's columns apart from those used here.
+    own = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    key = F.coalesce(F.concat(F.lit("="), F.col(own["source"]).cast("string")), F.lit("null"))
+    order = F.xxhash64(own["doc_id"], own["text"])
+    parted = docs.toDF(*own.values()).withColumns({"_key": key, "_part": F.pmod(order, F.lit(PARTS)), "_order": order})
 
     parts = materialize(parted.groupBy("_key", "_part").agg(F.count("*").alias("n")), "mix-parts")
     before = F.coalesce(F.sum("n").over(Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = parts.select("_key", "_part", before.alias("_before"))
+    if block_rows is None:
+        block_rows = -(-(parts.agg(F.sum("n")).first()[0] or 1) // SLOTS)
 
     counts = parts.groupBy("_key").agg(F.sum("n").alias("n"))
     if weights is None:
@@ -111,17 +118,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
         schedule = F.broadcast(schedule)
     summary = blocks.select(F.col("source_key").alias("_key"), F.col("weight").alias("_weight")).crossJoin(blocks.agg(F.sum("weight").alias("_slots")))
 
-    number = F.row_number().over(Window.partitionBy("_key", "_part").orderBy("_order", "doc_id")) - 1
+    number = F.row_number().over(Window.partitionBy("_key", "_part").orderBy("_order", own["doc_id"])) - 1
     placed = parted.withColumn("_number", number).join(offsets, ["_key", "_part"]).join(F.broadcast(summary), "_key")
-    placed = placed.withColumn("_number", F.col("_number") + F.col("_before")).withColumn("mix_block", F.expr(f"_number div {block_rows}"))
-    placed = placed.withColumn("_turn", F.expr("mix_block % _weight")).join(schedule, ["_key", "_turn"])
-    slot = F.expr("mix_block div _weight * _slots + _slot")
+    placed = placed.withColumn("_number", F.col("_number") + F.col("_before")).withColumn("_block", F.expr(f"_number div {block_rows}"))
+    placed = placed.withColumn("_turn", F.expr("_block % _weight")).join(schedule, ["_key", "_turn"])
+    slot = F.expr("_block div _weight * _slots + _slot")
     return placed.select(
-        *(F.col(f"`{c}`") for c in docs.columns),
+        *(F.col(column).alias(name) for name, column in own.items()),
         (slot * block_rows + F.col("_number") % block_rows).alias("mix_position"),
-        F.col("mix_block"),
-        F.expr("mix_block * _slots div _weight").alias("mix_release"),
-        F.expr("((mix_block + 1) * _slots + _weight - 1) div _weight").alias("mix_due"),
+        F.col("_block").alias("mix_block"),
+        F.expr("_block * _slots div _weight").alias("mix_release"),
+        F.expr("((_block + 1) * _slots + _weight - 1) div _weight").alias("mix_due"),
         (F.col("_weight") / F.col("_slots")).alias("mix_weight"),
     )
 

@@ -4,8 +4,8 @@ Three patterns find assigned credentials, access keys and long hexadecimal
 keys.  Other values that stand where a credential is expected are judged by how
 many guesses they would take: dynamic programming finds the cheapest way to
 split a value into common words, dates, repeats, keyboard walks and spans that
-only trying all characters finds.  Placeholders and plain words are cheap to
-guess and are left alone.
+only trying all characters finds.  Placeholders are cheap to guess and are left
+alone, and so are plain words, addresses and code, however long they are.
 """
 
 from __future__ import annotations
@@ -97,13 +97,37 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
+# Characters of words, addresses and program code; credentials made up of them show in their parts.
+_PLAIN = re.compile(r"[A-Za-z0-9._/:()\[\]{}#?=&%+-]+")
+
+
+def is_ordinary(value: str) -> bool:
+    """True for plain words, addresses and code, whose guess cost grows with their length alone.
+
+    Every part between punctuation must read like a word.  Letters typed at random take
+    nearly as many guesses as trying them all; words take fewer for each letter.  Parts with
+    digits (``v2``, ``b64encode``) count only in addresses and calls, and only if they are
+    easy to guess.
+    """
+    if not _PLAIN.fullmatch(value):
+        return False
+    expression = any(c in value for c in ":([")
+    for part in re.findall("[A-Za-z0-9]+", value):
+        if part.isalpha():
+            if len(part) >= 8 and guess_cost(part) >= 1.1 * len(part):
+                return False
+        elif not expression or guess_cost(part) >= 8:
+            return False
+    return True
+
+
 def find_secrets(text: str, min_cost: float = 9.0, kinds: tuple[str, ...] = KINDS) -> list[tuple[int, int, str, float]]:
     """Secrets of a text as (start, end, kind, guess cost), by start and then kind.
 
     Positions count code points; the end is exclusive.  Pattern matches may
     overlap across kinds.  A ``guess`` is a whole value that no pattern covers in
-    full and that takes at least ``10 ** min_cost`` guesses or that a pattern
-    covers in part.
+    full, that is no ordinary text (see :func:`is_ordinary`), and that takes at least
+    ``10 ** min_cost`` guesses or that a pattern covers in part.
     """
     found = []
     if "assign" in kinds:
@@ -119,7 +143,7 @@ def find_secrets(text: str, min_cost: float = 9.0, kinds: tuple[str, ...] = KIND
             if start < judged or any(a <= start and end <= b for a, b, _, _ in base):
                 continue
             cost = guess_cost(m[1])
-            if cost >= min_cost or any(a < end and start < b for a, b, _, _ in base):
+            if (cost >= min_cost or any(a < end and start < b for a, b, _, _ in base)) and not is_ordinary(m[1]):
                 found.append((start, end, 3, cost))
                 judged = end
     return [(a, b, KINDS[kind], cost) for a, b, kind, cost in sorted(found, key=lambda s: (s[0], s[2]))]
@@ -161,7 +185,11 @@ def scan(docs: DataFrame, min_cost: float = 9.0) -> DataFrame:
 
 
 def redact(docs: DataFrame, placeholder: str = "[SECRET]", min_cost: float = 9.0) -> DataFrame:
-    """Replace every secret in ``text`` by a placeholder; all rows and columns stay."""
+    """Replace every secret in ``text`` by a placeholder; all rows and columns stay.
+
+    Of assigned values, those that are ordinary text (see :func:`is_ordinary`) stay as well:
+    ``token = self.tokenizer.encode(text)`` holds no secret.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +197,11 @@ def redact(docs: DataFrame, placeholder: str = "[SECRET]", min_cost: float = 9.0
                 texts = part.column("text").to_pylist()
                 for i, text, secrets in _texts_with_secrets(part, min_cost):
                     pieces, last = [], 0
-                    for start, end, _, _ in secrets:
+                    for start, end, kind, _ in secrets:
+                        if kind == "assign" and is_ordinary(_ASSIGN.match(text, start, end)[2]):
+                            # It stays, unless it is only the first part of a value that is none.
+                            if not any(k == "guess" and a < end <= b for a, b, k, _ in secrets):
+                                continue
                         if start >= last:
                             pieces += [text[last:start], placeholder]
                         last = max(last, end)

@@ -74,7 +74,8 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _profile(length: int, percent: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", numbers), ("meets", numbers)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -86,14 +87,30 @@ def _profile(length: int, percent: int):
                     ids.append(set_id(s))
                     new = len(s) > 0 and ids[-1] not in seen
                     seen.add(ids[-1])
-                    keys.append(meeting_keys(s, percent).view(np.int64) if new else None)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], schema=schema
-                )
+                    keys.append(meeting_keys(s, percent).view(np.int64) if new else np.empty(0, np.int64))
+                columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(c, numbers) for c in meet(ids, keys))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], schema=schema)
 
     return run
 
 
+def meet(ids: list[int | None], keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Let sets that are at hand together meet at once, so that a key held by many of them goes on only once.
+
+    Returns for each set the keys that go on with it, and the sets that it met instead
+    of sending on a key.
+    """
+    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    _, first, key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    holder = owner[first][key]
+    goes_on = holder == owner
+    cuts = np.arange(1, len(keys))
+    kept = np.split(np.concatenate(keys)[goes_on], np.searchsorted(owner[goes_on], cuts))
+    met = np.unique(np.stack([owner[~goes_on], holder[~goes_on]]), axis=1)
+    named = np.array([0 if i is None else i for i in ids], np.int64)
+    return kept, np.split(named[met[1]], np.searchsorted(met[0], cuts))
+
+
 def set_id(shingles: np.ndarray) -> int | None:
     """One 64-bit number for a whole shingle set; null for an empty one."""
     if not len(shingles):
@@ -208,11 +225,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     of its exact copies, else null.  An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = materialize(texts.mapInArrow(_profile(length, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"), "sets")
+    profile = materialize(texts.mapInArrow(_profile(length, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, meets array<long>"), "sets")
 
-    keys = profile.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
+    keys = profile.select("set_id", F.explode("keys").alias("key"))
     first = F.min("set_id").over(Window.partitionBy("key"))
-    meetings = keys.withColumn("first", first).where("set_id <> first").select("set_id", "first").distinct()
+    meetings = keys.select("set_id", first.alias("first")).unionByName(profile.select("set_id", F.explode("meets").alias("first")))
+    meetings = meetings.where("set_id <> first").distinct()
     clusters = connected_components(meetings).toDF("set_id", "cluster")
 
     owners = materialize(profile.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("size")), "owners")
@@ -247,10 +265,18 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat a kept id are reduced to one.  Rows without an id stay,
-    since they cannot be told apart from others.
+    Rows that repeat an id and its text are reduced to one.  Where different texts
+    share an id, each is judged by itself.  Rows without an id stay, since they cannot be
+    told apart from others.
     """
-    kept = near_duplicates(docs, length, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").withColumn("_copy", first).where("_copy = 1").drop("_copy")
-    return named.unionByName(docs.where("doc_id is null"))
+    # Numbered names keep the caller's columns apart from those used here.
+    own = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    key = F.xxhash64(own["doc_id"], own["text"])
+    rows = docs.toDF(*own.values()).withColumn("key", key)
+    named = rows.where(F.col(own["doc_id"]).isNotNull())
+    groups = near_duplicates(named.select(F.col("key").alias("doc_id"), F.col(own["text"]).alias("text")), length, percent)
+    members = groups.toDF("key", "n_shingles", "group").join(named.select("key", F.col(own["doc_id"]).alias("id")), "key")
+    kept = members.groupBy("group").agg(F.min(F.struct("id", "key")).alias("least")).select("least.key")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    once = named.join(kept, "key", "left_semi").withColumn("copy", copy).where("copy = 1").drop("copy")
+    return once.unionByName(rows.where(F.col(own["doc_id"]).isNull())).select(*(F.col(column).alias(name) for name, column in own.items()))

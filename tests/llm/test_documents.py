@@ -58,6 +58,27 @@ def test_near_duplicates_on_odd_rows(spark, odd_docs):
     assert set_join.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_each_text_of_a_shared_id_is_judged_by_itself(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, 1), (2, text, 2), (2, "another text that stands alone here", 3), (2, "another text that stands alone here", 3), (None, text, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _copy long").withColumns({"_kept": F.lit("k"), "key": F.lit(0)})
+    kept = set_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in kept.collect()) == [(1, "k", 0), (3, "k", 0), (4, "k", 0)]
+
+
+def test_a_key_of_many_sets_goes_on_once():
+    rng = np.random.default_rng(3)
+    keys = [rng.integers(0, 40, rng.integers(0, 6)) for _ in range(50)]
+    keys = [np.unique(k) for k in keys]
+    kept, met = set_join.meet(list(range(100, 150)), keys)
+    assert sorted(np.concatenate(kept)) == sorted(set(np.concatenate(keys).tolist()))
+    linked = {(i, int(m) - 100) for i, ms in enumerate(met) for m in ms}
+    for i, own in enumerate(keys):
+        for k in own:
+            assert k in kept[i] or any(k in kept[m] for j, m in linked if j == i)
+
+
 def test_meeting_keys_shared_by_linked_sets():
     rng = np.random.default_rng(1)
     for _ in range(300):
@@ -137,6 +158,26 @@ def test_mix_stays_within_one_block(spark, odd_docs):
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_mixing_returns_all_columns_unchanged(spark):
+    names = ("_key", "_number", "_weight", "_slot", "_turn", "c0", "n")
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("a").alias("source"), *(F.concat(F.lit(c), "id").alias(c) for c in names))
+    rows = mixing.mix_sources(docs).collect()
+    assert len(rows) == 50 and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in names)
+
+
+def test_blocks_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 100)
+    docs = spark.range(3950).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.expr("case when id < 10 then 'few' when id < 1500 then 'some' else 'most' end").alias("source"))
+    rows = sorted(mixing.mix_sources(docs).collect(), key=lambda r: r["mix_position"])
+    assert len({r["mix_position"] for r in rows}) == 3950 and rows[-1]["mix_position"] < 102 * 40
+    weight, seen = {r["source"]: r["mix_weight"] for r in rows}, defaultdict(set)
+    # Whole blocks of 40 documents: less than one more or less than the weight asks for.
+    for r in rows:
+        seen[r["source"]].add(r["mix_block"])
+        slots = r["mix_position"] // 40 + 1
+        assert all(abs(len(seen[s]) - w * slots) < 1 for s, w in weight.items())
+
+
 def test_rare_sources_last_as_long_as_the_others(spark):
     docs = spark.range(20_011).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.expr("case when id < 4 then 'rare' when id < 33 then 'few' when id < 7000 then 'some' else 'most' end").alias("source"))
     rows = sorted(mixing.mix_sources(docs).select("source", "mix_position").collect(), key=lambda r: r["mix_position"])
@@ -208,6 +249,20 @@ def test_secrets_of_letters_and_partly_matched_values(spark):
     assert [r["text"] for r in secret_scan.redact(docs).collect()] == [*texts.values(), *plain]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        # Code, addresses and prose, made up for this test.
+        "token = self.tokenizer.encode(text)", "auth: https://example.com/docs/login", "the token is deserialized here",
+        "password = document.getElementById(field).value", "secret: example.com/docs/v2/login", "api_key = settings.service_credentials",
+        "token = base64.b64encode(payload)", "The secret is misunderstanding.",
+    ],
+)
+def test_ordinary_text_is_not_redacted(spark, text):
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert secret_scan.redact(docs).first()["text"] == text
+
+
 def test_names_inside_other_words_hold_no_secrets():
     for name in ("secretary", "Compass", "author", "SPINNER", "tokenizer"):
         assert secret_scan.find_secrets(f"{name}: Zr7!kq9$Lw2m") == []
