@@ -111,7 +111,7 @@ def is_ordinary(value: str) -> bool:
     """
     if not _PLAIN.fullmatch(value):
         return False
-    expression = any(c in value for c in ":([")
+    expression = any(c in value for c in ":([/")
     for part in re.findall("[A-Za-z0-9]+", value):
         if part.isalpha():
             if len(part) >= 8 and guess_cost(part) >= 1.1 * len(part):
