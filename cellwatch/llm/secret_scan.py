@@ -106,17 +106,13 @@ def is_ordinary(value: str) -> bool:
 
     Every part between punctuation must read like a word.  Letters typed at random take
     nearly as many guesses as trying them all; words take fewer for each letter.  Parts with
-    digits (``v2``, ``b64encode``) count only in addresses and calls, and only if they are
-    easy to guess.
+    digits (``v2``, ``b64encode``) are ordinary only in addresses and calls.
     """
     if not _PLAIN.fullmatch(value):
         return False
     expression = any(c in value for c in ":([/")
     for part in re.findall("[A-Za-z0-9]+", value):
-        if part.isalpha():
-            if len(part) >= 8 and guess_cost(part) >= 1.1 * len(part):
-                return False
-        elif not expression or guess_cost(part) >= 8:
+        if not (part.isalpha() or expression) or (len(part) >= 8 and guess_cost(part) >= 1.1 * len(part)):
             return False
     return True
 
