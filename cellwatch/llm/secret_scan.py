@@ -26,6 +26,8 @@ KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
+# A whole value, of which the pattern above may take only the first part.
+_VALUE = re.compile(r"""[^\s"'<>,;]+""")
 # Places where a credential is expected, with names that the pattern above does not know.
 # Names count inside longer ones (DB_PASSWORD_2, clientSecret), but not inside other words
 # (secretary, compass).  The value is only looked at, so one that names a credential is a place too.
@@ -194,10 +196,8 @@ def redact(docs: DataFrame, placeholder: str = "[SECRET]", min_cost: float = 9.0
                 for i, text, secrets in _texts_with_secrets(part, min_cost):
                     pieces, last = [], 0
                     for start, end, kind, _ in secrets:
-                        if kind == "assign" and is_ordinary(_ASSIGN.match(text, start, end)[2]):
-                            # It stays, unless it is only the first part of a value that is none.
-                            if not any(k == "guess" and a < end <= b for a, b, k, _ in secrets):
-                                continue
+                        if kind == "assign" and is_ordinary(_VALUE.match(text, _ASSIGN.match(text, start, end).start(2))[0]):
+                            continue
                         if start >= last:
                             pieces += [text[last:start], placeholder]
                         last = max(last, end)
