@@ -75,7 +75,7 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _profile(length: int, percent: int):
     numbers = pa.list_(pa.int64())
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", numbers), ("meets", numbers)])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", numbers), ("met", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -88,27 +88,27 @@ def _profile(length: int, percent: int):
                     new = len(s) > 0 and ids[-1] not in seen
                     seen.add(ids[-1])
                     keys.append(meeting_keys(s, percent).view(np.int64) if new else np.empty(0, np.int64))
-                columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(c, numbers) for c in meet(ids, keys))]
+                keys, head = meet(keys)
+                columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, numbers), pa.array([ids[i] for i in head], pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], schema=schema)
 
     return run
 
 
-def meet(ids: list[int | None], keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Let sets that are at hand together meet at once, so that a key held by many of them goes on only once.
+def meet(keys: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Let sets that are at hand together meet at once, so that each key goes on only once.
 
-    Returns for each set the keys that go on with it, and the sets that it met instead
-    of sending on a key.
+    Returns the keys that go on with each set, and the position of the set that stands
+    for it from here on: the first one that it meets, directly or through others.
     """
     owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    _, first, key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    holder = owner[first][key]
-    goes_on = holder == owner
-    cuts = np.arange(1, len(keys))
-    kept = np.split(np.concatenate(keys)[goes_on], np.searchsorted(owner[goes_on], cuts))
-    met = np.unique(np.stack([owner[~goes_on], holder[~goes_on]]), axis=1)
-    named = np.array([0 if i is None else i for i in ids], np.int64)
-    return kept, np.split(named[met[1]], np.searchsorted(met[0], cuts))
+    distinct, first, key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    head = np.arange(len(keys))
+    nodes, roots = local_components(owner, owner[first][key])
+    head[nodes] = roots
+    bearer = head[owner[first]]
+    order = np.argsort(bearer, kind="stable")
+    return np.split(distinct[order], np.searchsorted(bearer[order], np.arange(1, len(keys)))), head
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -225,11 +225,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     of its exact copies, else null.  An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = materialize(texts.mapInArrow(_profile(length, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, meets array<long>"), "sets")
+    profile = materialize(texts.mapInArrow(_profile(length, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, met long"), "sets")
 
     keys = profile.select("set_id", F.explode("keys").alias("key"))
     first = F.min("set_id").over(Window.partitionBy("key"))
-    meetings = keys.select("set_id", first.alias("first")).unionByName(profile.select("set_id", F.explode("meets").alias("first")))
+    meetings = keys.select("set_id", first.alias("first")).unionByName(profile.select("set_id", F.col("met").alias("first")))
     meetings = meetings.where("set_id <> first").distinct()
     clusters = connected_components(meetings).toDF("set_id", "cluster")
 

@@ -71,12 +71,12 @@ def test_a_key_of_many_sets_goes_on_once():
     rng = np.random.default_rng(3)
     keys = [rng.integers(0, 40, rng.integers(0, 6)) for _ in range(50)]
     keys = [np.unique(k) for k in keys]
-    kept, met = set_join.meet(list(range(100, 150)), keys)
+    kept, head = set_join.meet(keys)
     assert sorted(np.concatenate(kept)) == sorted(set(np.concatenate(keys).tolist()))
-    linked = {(i, int(m) - 100) for i, ms in enumerate(met) for m in ms}
-    for i, own in enumerate(keys):
-        for k in own:
-            assert k in kept[i] or any(k in kept[m] for j, m in linked if j == i)
+    # A set's keys are now with the set that stands for it.
+    assert all(np.isin(own, kept[h]).all() for own, h in zip(keys, head))
+    empty, alone = set_join.meet([np.empty(0, np.int64)] * 2)
+    assert [len(k) for k in empty] == [0, 0] and alone.tolist() == [0, 1]
 
 
 def test_meeting_keys_shared_by_linked_sets():
