@@ -32,6 +32,9 @@ from cellwatch.llm.text import mix, shingle_sets, text_slices
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1_000_000
 
+# Sets meet at once while they have about so many keys.
+KEYS_AT_ONCE = 250_000
+
 # Largest set size of each size class.
 _LIMITS = [1]
 while _LIMITS[-1] < 1 << 40:
@@ -81,16 +84,19 @@ def _profile(length: int, percent: int):
         seen: set[int] = set()
         for batch in batches:
             for part in text_slices(batch):
-                sizes, ids, keys = [], [], []
-                for s in shingle_sets(part.column("text"), length):
+                sizes, ids, keys, held = [], [], [], 0
+                for row, s in enumerate(shingle_sets(part.column("text"), length), 1):
                     sizes.append(len(s))
                     ids.append(set_id(s))
                     new = len(s) > 0 and ids[-1] not in seen
                     seen.add(ids[-1])
                     keys.append(meeting_keys(s, percent).view(np.int64) if new else np.empty(0, np.int64))
-                keys, head = meet(keys)
-                columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, numbers), pa.array([ids[i] for i in head], pa.int64())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], schema=schema)
+                    held += len(keys[-1])
+                    if held > KEYS_AT_ONCE or row == part.num_rows:
+                        keys, head = meet(keys)
+                        columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, numbers), pa.array([ids[i] for i in head], pa.int64())]
+                        yield pa.RecordBatch.from_arrays([part.column("doc_id").slice(row - len(ids), len(ids)), *columns], schema=schema)
+                        sizes, ids, keys, held = [], [], [], 0
 
     return run
 
@@ -103,8 +109,9 @@ def meet(keys: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """
     owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     distinct, first, key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    head = np.arange(len(keys))
-    nodes, roots = local_components(owner, owner[first][key])
+    head, holder = np.arange(len(keys)), owner[first][key]
+    shared = holder != owner
+    nodes, roots = local_components(owner[shared], holder[shared])
     head[nodes] = roots
     bearer = head[owner[first]]
     order = np.argsort(bearer, kind="stable")
