@@ -1,10 +1,13 @@
 """Near-duplicate embeddings: every pair within a cosine threshold, by cover trees.
 
-Vectors are scaled to length one, where a cosine threshold is a distance.  Each
-block of vectors gets a cover tree: nested levels whose radii halve.  Two trees
-are traversed together from the top.  A pair of nodes is dropped when their
-centres lie farther apart than the threshold and both covering radii, and the
-vectors below the remaining pairs are compared exactly.
+Equal vectors are compared once.  The others are scaled to length one, where a
+cosine threshold is a distance.  The top nodes of the tree are cells around
+centres that lie far apart; a vector is sent only to cells that its covering
+radius bound leaves open, so cells far from each other never meet.  Each block of
+a cell gets a cover tree: nested levels whose radii halve.  Two trees are
+traversed together from the top.  A pair of nodes is dropped when their centres
+lie farther apart than the threshold and both covering radii, and the vectors
+below the remaining pairs are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ from cellwatch.llm.components import connected_components, local_components, mat
 VECTORS_PER_BLOCK = 8192
 LEAST_BLOCKS = 10
 RADII = (0.25, 0.5, 1.0)
+# Cell centres are chosen among so many vectors; every vector is then placed in a cell.
+CENTRE_SAMPLE = 4096
+MOST_CELLS = 512
 _PAIRS = 1 << 18
+_SLACK = 1e-6
 
 
 @dataclass
@@ -107,6 +114,112 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[n
         start = stop
 
 
+def unit_length(values: np.ndarray) -> np.ndarray:
+    """The rows scaled to length one, also where their squares would overflow."""
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def spread_centres(points: np.ndarray, count: int, groups: int) -> np.ndarray:
+    """Up to ``count`` of the points, far apart from each other, with those near the same one of the first ``groups`` in a row.
+
+    Each is as far as possible from those taken before it.
+    """
+    chosen, gap = [0], np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < count and gap.max() > _SLACK:
+        chosen.append(int(gap.argmax()))
+        gap = np.minimum(gap, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    centres = points[chosen]
+    return centres[np.argsort(_distances(centres, centres[:groups]).argmin(axis=1), kind="stable")]
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, 2 - 2 * points @ centres.T))
+
+
+def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """The rows of a batch by the dimension of their vectors, with these scaled to length one."""
+    sizes = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes).tolist():
+        rows = batch.filter(pa.array(sizes == size))
+        yield size, rows, unit_length(matrix(rows.column("vector")))
+
+
+@dataclass
+class _Layout:
+    """Cells in groups of about one block: the cells' numbers and radii, each group's first cell, and its number of blocks."""
+
+    cells: np.ndarray
+    radius: np.ndarray
+    starts: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def of(cls, found: list, room: int) -> _Layout:
+        """Small cells share a block, large ones get several; ``found`` has ``cell``, ``n`` and ``radius``."""
+        starts, sizes = [], []
+        for i, row in enumerate(found):
+            if not sizes or sizes[-1] + row["n"] > room:
+                starts.append(i)
+                sizes.append(0)
+            sizes[-1] += row["n"]
+        return cls(np.array([r["cell"] for r in found]), np.array([r["radius"] for r in found]), np.array(starts), -(-np.array(sizes) // room))
+
+
+def _meetings(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Copies of the vectors for every pair of blocks that may hold a link: ``low``, ``high``, ``size``, ``block`` and the columns given."""
+    limit = math.sqrt(max(0.0, 2 - 2 * cosine)) + _SLACK
+    total = vectors.count()
+    blocks = max(LEAST_BLOCKS, math.ceil(total / VECTORS_PER_BLOCK))
+    sample: dict[int, list] = {}
+    for row in vectors.orderBy(F.xxhash64("vec_id")).limit(CENTRE_SAMPLE).select("vector").collect():
+        sample.setdefault(len(row[0]), []).append(row[0])
+    centres = {size: spread_centres(unit_length(np.array(rows)), MOST_CELLS, blocks) for size, rows in sample.items()}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, rows, points in _by_dimension(batch):
+                # Dimensions too rare for the sample have one cell without a bound.
+                apart = _distances(points, centres[size]) if size in centres else np.full((len(points), 1), 2.0)
+                cell = apart.argmin(axis=1)
+                columns = [pa.array(np.full(len(cell), size), pa.int32()), pa.array(cell, pa.int32()), pa.array(apart[np.arange(len(cell)), cell])]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names=[*rows.schema.names, "size", "cell", "gap"])
+
+    columns = "vec_id long, copies long, vector array<double>, size int"
+    placed = materialize(vectors.select("vec_id", "copies", "vector").mapInArrow(place, f"{columns}, cell int, gap double"), "vector-cells")
+    room = min(VECTORS_PER_BLOCK, math.ceil(total / LEAST_BLOCKS)) or 1
+    cells: dict[int, list] = {}
+    for row in placed.groupBy("size", "cell").agg(F.count("*").alias("n"), F.max("gap").alias("radius")).orderBy("size", "cell").collect():
+        cells.setdefault(row["size"], []).append(row)
+    layouts = {size: _Layout.of(found, room) for size, found in cells.items()}
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, rows, points in _by_dimension(batch):
+                plan = layouts[size]
+                home = np.searchsorted(plan.cells, rows.column("cell").to_numpy())
+                own = np.searchsorted(plan.starts, home, side="right") - 1
+                mixed = rows.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+                block = (np.cumsum(plan.parts) - plan.parts)[own] + (mixed % plan.parts[own].astype(np.uint64)).astype(np.int64)
+                # A vector within the limit lies in its cell's radius, and no nearer to this one's centre than to its own.
+                reach = np.minimum(plan.radius[None, :], rows.column("gap").to_numpy()[:, None] + limit) + limit + _SLACK
+                near = _distances(points, centres[size][plan.cells]) <= reach if size in centres else np.ones((len(points), 1), bool)
+                near[np.arange(len(points)), home] = True
+                near = np.logical_or.reduceat(near, plan.starts, axis=1)
+                group_of = np.repeat(np.arange(len(plan.parts)), plan.parts)
+                step = max(1, (1 << 22) // len(group_of))
+                for at in range(0, len(points), step):
+                    visits = near[at : at + step][:, group_of]
+                    ends = np.concatenate([[0], np.cumsum(visits.sum(axis=1))])
+                    listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(visits)[1], pa.int32()))
+                    some = rows.slice(at, step)
+                    kept = [some.column(c) for c in ("vec_id", "copies", "vector", "size")]
+                    yield pa.RecordBatch.from_arrays([*kept, pa.array(block[at : at + step], pa.int32()), listed], names=["vec_id", "copies", "vector", "size", "block", "visits"])
+
+    met = placed.mapInArrow(meet, f"{columns}, block int, visits array<int>").withColumn("with", F.explode("visits"))
+    return met.select(F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "size", "block", "vec_id", "copies", "vector")
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link all vectors with at least this cosine, compared in double precision.
 
@@ -114,24 +227,18 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     (other ids linked directly), ``component_id`` (smallest id reachable by links)
     and ``kept`` (whether that is its own).  Vectors that are null, empty, zero or
     hold a null or non-finite component link with nothing, nor do vectors of
-    different dimensions.  Rows with equal ids share one result, for which the
-    smallest vector counts; a null id gives a row with no links and no component.
+    different dimensions.  Equal vectors always link.  Rows with equal ids share one
+    result, for which the smallest vector counts; a null id gives a row with no links
+    and no component.
     """
     usable = materialize(usable_vectors(vectors).where("exists(vector, x -> x <> 0)"), "vectors")
-    blocks = max(LEAST_BLOCKS, math.ceil(usable.count() / VECTORS_PER_BLOCK))
+    distinct = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     keys = ["low", "high", "size"]
-    units = (
-        usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), F.size("vector").alias("size"), "block", "vec_id", "vector")
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (low, high, _), rows in groups(batches, keys):
-            ids, first = rows.column("vec_id").to_numpy(), rows.column("block").to_numpy() == low
-            values = matrix(rows.column("vector").combine_chunks() if rows.column("vector").num_chunks != 1 else rows.column("vector").chunk(0))
-            values = values / np.abs(values).max(axis=1, keepdims=True)
-            values = values / np.linalg.norm(values, axis=1, keepdims=True)
+            ids, copies, first = rows.column("vec_id").to_numpy(), rows.column("copies").to_numpy(), rows.column("block").to_numpy() == low
+            values = unit_length(matrix(rows.column("vector").combine_chunks() if rows.column("vector").num_chunks != 1 else rows.column("vector").chunk(0)))
             left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if low != high else (np.arange(len(ids)),) * 2
             if not len(left) or not len(right):
                 continue
@@ -139,19 +246,24 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
             for u, v in close_pairs(values[left], values[right], cosine):
                 u, v = left[u], right[v]
                 u, v = u[u != v], v[u != v]
-                links += np.bincount(u, minlength=len(ids))
+                np.add.at(links, u, copies[v])
                 if low != high:
-                    links += np.bincount(v, minlength=len(ids))
+                    np.add.at(links, v, copies[u])
                 if len(u):
                     nodes, roots = local_components(np.concatenate([label[u], np.arange(len(ids))]), np.concatenate([label[v], label]))
                     label[nodes] = roots
             hit = links > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(links[hit]), pa.array(ids[label[hit]])], names=["vec_id", "links", "root"])
 
-    found = materialize(units.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "vec_id long, links long, root long"), "links")
+    found = materialize(_meetings(distinct, cosine).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "vec_id long, links long, root long"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select("vec_id", "root")).toDF("vec_id", "component_id")
     linked = counts.join(components, "vec_id")
+    # What holds for the first of several equal vectors holds for all of them.
+    repeated = distinct.where("copies > 1").join(linked, "vec_id", "left")
+    repeated = repeated.select("vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    single = linked.join(distinct.where("copies = 1").select("vec_id"), "vec_id", "left_semi")
+    linked = single.unionByName(usable.join(repeated, "vector").select("vec_id", "n_links", "component_id"))
     return (
         vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
         .join(linked, "vec_id", "left")

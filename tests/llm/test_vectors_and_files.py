@@ -51,3 +51,19 @@ def test_lengths_in_flat_files(spark, tmp_path):
     found = token_files.document_lengths(token_files.list_files(spark, str(tmp_path)), end_id=2, block_tokens=4)
     got = sorted((r["path"].rsplit("/", 1)[1], *r[1:]) for r in found.collect())
     assert got == [("a.bin", 0, 0, 3, True), ("a.bin", 1, 3, 1, True), ("a.bin", 2, 4, 31, True), ("b.bin", 0, 0, 17, False), ("c.bin", 0, 0, 1, True)]
+
+
+def test_near_vectors_skip_cells_far_apart(spark):
+    """Clustered vectors in many blocks: all links, and far fewer meetings than every block with every other."""
+    rng = np.random.default_rng(5)
+    centres = np.linalg.qr(rng.normal(size=(16, 16)))[0]
+    x = np.repeat(centres, 40, axis=0) + rng.normal(size=(640, 16)) * 0.06
+    x = np.concatenate([x, x[:1].repeat(200, axis=0)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.near_duplicate_vectors(df, 0.9).collect()}
+    assert got == {i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))}
+    plain = df.selectExpr("vec_id", "1L as copies", "embedding as vector").where("vec_id < 640")
+    copies, blocks = near_vectors._meetings(plain, 0.9).selectExpr("count(*)", "count(distinct block)").first()
+    assert blocks >= near_vectors.LEAST_BLOCKS and copies < 640 * blocks / 2
