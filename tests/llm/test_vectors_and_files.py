@@ -67,3 +67,18 @@ def test_near_vectors_skip_cells_far_apart(spark):
     plain = df.selectExpr("vec_id", "1L as copies", "embedding as vector").where("vec_id < 640")
     copies, blocks = near_vectors._meetings(plain, 0.9).selectExpr("count(*)", "count(distinct block)").first()
     assert blocks >= near_vectors.LEAST_BLOCKS and copies < 640 * blocks / 2
+
+
+def test_top_products_over_many_lengths(spark):
+    """Lengths that differ widely, ties among them, and queries in several units."""
+    rng = np.random.default_rng(8)
+    x = np.floor(rng.normal(size=(3000, 6)) * np.exp(rng.normal(size=(3000, 1)) * 1.5) * 4)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in inner_product.top_products(df, df.where("vec_id % 5 = 0"), k=4).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    for q in range(0, 3000, 5):
+        best = np.lexsort((np.arange(3000), -scores[q]))[:4]
+        assert got[q] == {rank: (int(i), float(scores[q, i])) for rank, i in enumerate(best, 1)}
