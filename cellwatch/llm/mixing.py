@@ -23,6 +23,8 @@ from cellwatch.llm.components import materialize
 
 # Slots of a whole mix, by which the size of a block is chosen.
 SLOTS = 100_000
+# Exponent of the sources' sizes that gives small sources more weight in training data.
+SMOOTHED = 0.7
 # Documents of a source are numbered in so many parallel parts.
 PARTS = 1024
 
@@ -75,12 +77,13 @@ def _schedule(weights: DataFrame, stretch: int) -> DataFrame:
     return listed.select(F.expr("sources[block.i].source_key").alias("source_key"), "block.turn", (F.col("first") + F.col("at")).alias("slot"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_rows: int | None = None, cycle: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_rows: int | None = None, cycle: int = 1000, exponent: float = 1.0) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
     ``weights`` gives whole blocks per cycle for each source; sources it does not
     name get one.  Without it, the weights are the sources' numbers of blocks, so
-    that all sources last equally long.  Blocks hold ``block_rows`` documents; a source's
+    that all sources last equally long; an ``exponent`` below 1 is applied to these numbers,
+    so that small sources get more than their share of the rows until they run out.  Blocks hold ``block_rows`` documents; a source's
     last block may hold fewer.  By default they are so large that the whole mix has about
     ``SLOTS`` of them, so the schedule's length does not grow with the table.  Tasks list the schedule in stretches of ``cycle`` slots.
 
@@ -108,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
 
     counts = parts.groupBy("_key").agg(F.sum("n").alias("n"))
     if weights is None:
-        blocks = counts.select(F.col("_key").alias("source_key"), F.expr(f"(n + {block_rows} - 1) div {block_rows}").alias("weight"))
+        blocks = counts.select(F.col("_key").alias("source_key"), F.greatest(F.lit(1), F.round(F.pow(F.expr(f"(n + {block_rows} - 1) div {block_rows}"), F.lit(exponent)))).cast("long").alias("weight"))
     else:
         given = F.create_map(*(F.lit(x) for k, v in weights.items() for x in (f"={k}", int(v)))) if weights else F.create_map().cast("map<string,int>")
         blocks = counts.select(F.col("_key").alias("source_key"), F.greatest(F.lit(1), F.coalesce(F.try_element_at(given, F.col("_key")), F.lit(1))).cast("long").alias("weight"))

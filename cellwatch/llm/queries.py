@@ -44,8 +44,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in a mix in which all sources last equally long."""
-    mixed = mixing.mix_sources(read_table(spark, root, "documents"))
+    """Every document's place in a mix that gives small sources more than their share of the documents."""
+    mixed = mixing.mix_sources(read_table(spark, root, "documents"), exponent=mixing.SMOOTHED)
     return mixed.select("doc_id", "source", "mix_weight", "mix_block", "mix_release", "mix_due", "mix_position")
 
 

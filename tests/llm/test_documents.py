@@ -270,3 +270,23 @@ def test_names_inside_other_words_hold_no_secrets():
 
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("folder", "name.json") == os.path.join("folder", "name.json")
+
+
+def test_smoothed_mix_stays_within_one_block_of_its_weights(spark):
+    """Until the first source runs out, each prefix holds each source by its weight, less than one block off."""
+    sizes = {"a": 3000, "b": 400, "c": 37, None: 5}
+    rows = [(i, f"text {i}", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, block_rows=1, exponent=0.7).orderBy("mix_position").collect()
+    assert len({r["mix_position"] for r in mixed}) == len(mixed) == len(rows)
+    weight = {r["source"]: r["mix_weight"] for r in mixed}
+    whole = {s: round(n**0.7) for s, n in sizes.items()}
+    assert weight == {s: w / sum(whole.values()) for s, w in whole.items()}
+    seen = dict.fromkeys(sizes, 0)
+    for slot, r in enumerate(mixed, 1):
+        seen[r["source"]] += 1
+        assert r["mix_position"] == slot - 1
+        assert all(abs(seen[s] - slot * w) < 1 for s, w in weight.items())
+        if seen[r["source"]] == sizes[r["source"]]:
+            break
+    assert slot > 20
