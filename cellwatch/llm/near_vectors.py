@@ -80,6 +80,11 @@ def cover_tree(points: np.ndarray) -> list[Level]:
     return levels
 
 
+def _least_cosine(apart: np.ndarray) -> np.ndarray:
+    """Cosine of unit vectors at this distance, less the error of single precision."""
+    return 1 - np.minimum(apart, 2) ** 2 / 2 - 1e-5
+
+
 def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs of unit vectors, one from each matrix, with at least this cosine."""
     trees = cover_tree(a), cover_tree(b)
@@ -89,8 +94,11 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[n
     for level in reversed(range(depth)):
         x, y = trees[0][level], trees[1][level]
         product = a[x.centre].astype(np.float32) @ b[y.centre].astype(np.float32).T
-        apart = limit + x.radius[:, None] + y.radius[None, :]
-        near = product >= (1 - np.minimum(apart, 2) ** 2 / 2 - 1e-5).astype(np.float32)
+        # The largest radii rule out most pairs at once; the others are judged by their own.
+        near = product >= np.float32(_least_cosine(limit + x.radius.max() + y.radius.max()))
+        for at in range(0, len(near), 256):
+            u, v = np.nonzero(near[at : at + 256])
+            near[at + u, v] = product[at + u, v] >= _least_cosine(limit + x.radius[at + u] + y.radius[v])
         if kept is not None:
             near &= kept[trees[0][level + 1].parent][:, trees[1][level + 1].parent]
         kept = near
