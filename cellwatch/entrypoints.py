@@ -28,7 +28,7 @@ from cellwatch.jobs import quarantine
 from cellwatch.operators import aggregates, filters, ordering, windows
 from cellwatch.operators.joins import join_fact_dimension as _join_fact_dimension
 from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rename as _project_rename
-from cellwatch.plans import activity, arrivals, brands, daily, discharge, enriched, landing, sessions
+from cellwatch.plans import activity, arrivals, brands, daily, discharge, enriched, landing, sessions, state_hours
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
 from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, RAW_SAMPLE_COLUMNS, clean_samples_schema, devices_schema
@@ -284,6 +284,14 @@ def charging_sessions(spark: SparkSession, root: str) -> DataFrame:
 CHARGING_SESSIONS_SQL = sessions.CHARGING_SESSIONS_SQL
 
 
+def state_hours_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that phones spend per date in each charger and battery state, and the phones that add time."""
+    return state_hours.state_hours_daily(tables.cleaned_samples(spark, root))
+
+
+STATE_HOURS_DAILY_SQL = state_hours.STATE_HOURS_DAILY_SQL
+
+
 def late_arrival_share(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival date: samples, and those that arrived more than a day after their stored clock."""
     return arrivals.late_arrival_share(tables.samples_raw(spark, root), tables.sample_receipts(spark, root))

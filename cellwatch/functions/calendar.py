@@ -29,3 +29,10 @@ def date_parts(ts: str | Column = "timestamp") -> dict[str, Column]:
 def seconds_to_hours(seconds: str | Column = "up_time") -> Column:
     """Seconds as fractional hours (a double); null stays null."""
     return _col(seconds).cast("double") / F.lit(3600.0)
+
+
+def clock_micros(column: str) -> Column:
+    """Microseconds since 1970 of a stored clock, the same in every session time zone."""
+    ts = F.col(column)
+    utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+    return F.unix_micros(utc)

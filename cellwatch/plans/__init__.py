@@ -16,6 +16,7 @@ from cellwatch.plans.daily import (
 from cellwatch.plans.enriched import device_history, enrich_samples
 from cellwatch.plans.landing import clean_landing_samples, feed_overlap_daily, parse_landing_timestamps, unified_samples
 from cellwatch.plans.sessions import charging_sessions
+from cellwatch.plans.state_hours import state_hours_daily
 
 __all__ = [
     "approx_daily_unique_devices",
@@ -40,5 +41,6 @@ __all__ = [
     "parse_landing_timestamps",
     "phone_retention",
     "samples_deduplicated",
+    "state_hours_daily",
     "unified_samples",
 ]

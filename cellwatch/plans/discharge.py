@@ -22,17 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwatch.functions.calendar import clock_micros
 from cellwatch.operators.filters import non_empty
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 
 
 def _samples_in_buckets(samples: DataFrame, bucket_seconds: int) -> DataFrame:
     level = F.col("battery_level")
-    ts = F.col("timestamp")
-    utc = F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts), F.lit("UTC")
-    )
-    t = F.unix_micros(utc)
+    t = clock_micros("timestamp")
     draining = (F.col("battery_state") == "Discharging") & (F.col("charger") == "unplugged") & ~F.isnan(level) & level.between(0, 100)
     # Copies of a sample are identical rows, so projecting before removing them
     # gives the same result and shuffles five columns, not all.

@@ -12,6 +12,7 @@ from cellwatch.operators.projection import clean_samples
 from cellwatch.plans.arrivals import late_arrival_share, phone_retention
 from cellwatch.plans.enriched import enrich_samples
 from cellwatch.plans.sessions import charging_sessions
+from cellwatch.plans.state_hours import state_hours_daily
 from cellwatch.schemas import RAW_SAMPLE_NAMES, samples_raw_schema
 from tests.conftest import assert_same_rows, data_root
 
@@ -64,6 +65,19 @@ def test_a_session_can_last_for_days(spark, raw):
     assert_same_rows(got, [(0, 1, at(0), at(50 * 199), 200, 0.0, 99.0)])
 
 
+def test_state_hours_split_at_midnight_and_stop_at_gaps(raw):
+    from pyspark.sql import functions as F
+
+    rows = [
+        (1, 7, at(30), "Charging", None), (1, 7, at(30), "Charging", None), (2, 7, at(90), "Charging", None), (3, 7, at(105), None, None),
+        (4, 7, at(120), "Full", None), (5, 7, at(181), "Full", None), (6, 7, at(181), "Full", None), (7, 8, at(30), "Charging", None), (8, 8, at(60), "Full", None),
+    ]
+    cleaned = clean_samples(raw(rows)).withColumn("charger", F.lit("ac"))
+    first, second = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    assert_same_rows(state_hours_daily(cleaned).collect(), [(first, "ac", "Charging", 1.0, 2), (second, "ac", "Charging", 0.75, 1)])
+    assert state_hours_daily(cleaned.limit(0)).collect() == []
+
+
 def test_late_share_counts_only_more_than_a_day(spark, raw):
     day = 1440
     samples = raw([(1, 1, at(0), None, None), (2, 1, at(0), None, None), (3, None, dt.datetime(1970, 1, 2), None, None), (4, 1, None, None, None), (5, 1, at(9 * day), None, None)])
