@@ -28,7 +28,7 @@ from cellwatch.jobs import quarantine
 from cellwatch.operators import aggregates, filters, ordering, windows
 from cellwatch.operators.joins import join_fact_dimension as _join_fact_dimension
 from cellwatch.operators.projection import CLEAN_SAMPLES_SPARK_SQL, project_rename as _project_rename
-from cellwatch.plans import activity, arrivals, brands, daily, discharge, enriched, landing, sessions, state_hours
+from cellwatch.plans import activity, arrivals, brands, daily, discharge, enriched, landing, phones, sessions, state_hours
 from cellwatch.plans.sql_common import CLEANED_SAMPLES_CTE
 from cellwatch.profiling import columns as profile
 from cellwatch.schemas import CLEAN_SAMPLE_NAMES, DEVICE_NAMES, RAW_SAMPLE_COLUMNS, clean_samples_schema, devices_schema
@@ -292,6 +292,15 @@ def state_hours_daily(spark: SparkSession, root: str) -> DataFrame:
 STATE_HOURS_DAILY_SQL = state_hours.STATE_HOURS_DAILY_SQL
 
 
+def clean_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices with one row per phone and one spelling per brand, stored as a table in brand order; a full read."""
+    db, _ = work_database(spark, "phones")
+    return table_sinks.ctas_clustered(phones.clean_devices(tables.devices(spark, root)), f"`{db}`.devices").select(*DEVICE_NAMES)
+
+
+CLEAN_DEVICES_SQL = phones.CLEAN_DEVICES_SQL
+
+
 def late_arrival_share(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival date: samples, and those that arrived more than a day after their stored clock."""
     return arrivals.late_arrival_share(tables.samples_raw(spark, root), tables.sample_receipts(spark, root))

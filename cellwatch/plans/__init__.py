@@ -15,6 +15,7 @@ from cellwatch.plans.daily import (
 )
 from cellwatch.plans.enriched import device_history, enrich_samples
 from cellwatch.plans.landing import clean_landing_samples, feed_overlap_daily, parse_landing_timestamps, unified_samples
+from cellwatch.plans.phones import clean_devices
 from cellwatch.plans.sessions import charging_sessions
 from cellwatch.plans.state_hours import state_hours_daily
 
@@ -28,6 +29,7 @@ __all__ = [
     "brands_low_battery",
     "charger_state_mix",
     "charging_sessions",
+    "clean_devices",
     "clean_landing_samples",
     "delivered_since",
     "device_daily_activity",

@@ -53,6 +53,7 @@ CASES = {
     "feed_overlap_daily": (E.feed_overlap_daily, E.FEED_OVERLAP_DAILY_SQL),
     "charging_sessions": (E.charging_sessions, E.CHARGING_SESSIONS_SQL),
     "state_hours_daily": (E.state_hours_daily, E.STATE_HOURS_DAILY_SQL),
+    "clean_devices": (E.clean_devices, E.CLEAN_DEVICES_SQL),
     "late_arrival_share": (E.late_arrival_share, E.LATE_ARRIVAL_SHARE_SQL),
     "phone_retention": (E.phone_retention, E.PHONE_RETENTION_SQL),
     "enrich_samples": (E.enrich_samples, E.ENRICH_SAMPLES_SQL),

@@ -17,7 +17,7 @@ ODD_CASES = [
     "landing_battery_by_charger_daily", "null_profile", "cluster_key_candidates", "top_values", "export_csv",
     "column_summary", "unified_samples", "feed_overlap_daily",
     "charging_sessions", "late_arrival_share", "phone_retention", "enrich_samples", "quarantine_samples",
-    "state_hours_daily",
+    "state_hours_daily", "clean_devices",
 ]
 
 

@@ -11,9 +11,10 @@ from cellwatch.jobs import quarantine_samples
 from cellwatch.operators.projection import clean_samples
 from cellwatch.plans.arrivals import late_arrival_share, phone_retention
 from cellwatch.plans.enriched import enrich_samples
+from cellwatch.plans.phones import clean_devices
 from cellwatch.plans.sessions import charging_sessions
 from cellwatch.plans.state_hours import state_hours_daily
-from cellwatch.schemas import RAW_SAMPLE_NAMES, samples_raw_schema
+from cellwatch.schemas import RAW_SAMPLE_NAMES, devices_schema, samples_raw_schema
 from tests.conftest import assert_same_rows, data_root
 
 T0 = dt.datetime(2023, 5, 1, 23, 0)
@@ -78,6 +79,20 @@ def test_state_hours_split_at_midnight_and_stop_at_gaps(raw):
     assert state_hours_daily(cleaned.limit(0)).collect() == []
 
 
+def test_clean_devices_keeps_the_latest_row_and_one_spelling(spark):
+    def phone(i, brand, os_version=None, created=None, updated=None):
+        return (i, None, None, None, brand, os_version, None, created, updated)
+
+    rows = [
+        phone(1, "Old", "9", at(0), at(5)), phone(1, "Ørbit\u00a0", "8", at(9), None), phone(2, "ØRBIT"), phone(3, " Ørbit"), phone(3, " Ørbit"),
+        phone(4, "Ze\u0301phyr"), phone(5, "ZÉPHYR"), phone(6, " \t"), phone(7, None), phone(8, "Two  Words", "1"), phone(8, "Z", None), phone(9, "two words"),
+    ]
+    devices = spark.createDataFrame(rows, devices_schema())
+    got = {r.id: r.brand for r in clean_devices(devices).collect()}
+    assert got == {1: "Ørbit", 2: "Ørbit", 3: "Ørbit", 4: "ZÉPHYR", 5: "ZÉPHYR", 6: None, 7: None, 8: "Two  Words", 9: "two words"}
+    assert clean_devices(devices.limit(0)).collect() == []
+
+
 def test_late_share_counts_only_more_than_a_day(spark, raw):
     day = 1440
     samples = raw([(1, 1, at(0), None, None), (2, 1, at(0), None, None), (3, None, dt.datetime(1970, 1, 2), None, None), (4, 1, None, None, None), (5, 1, at(9 * day), None, None)])
