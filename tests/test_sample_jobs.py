@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cellwatch import tables
-from cellwatch.jobs import quarantine_samples
+from cellwatch.jobs import compare_copies, quarantine_samples
 from cellwatch.operators.projection import clean_samples
 from cellwatch.plans.arrivals import late_arrival_share, phone_retention
 from cellwatch.plans.enriched import enrich_samples
@@ -93,6 +93,19 @@ def test_clean_devices_keeps_the_latest_row_and_one_spelling(spark):
     assert clean_devices(devices.limit(0)).collect() == []
 
 
+def test_compare_copies_finds_each_kind_of_difference(spark, tmp_path):
+    nan, day, later = float("nan"), dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    make = lambda rows: spark.createDataFrame(rows, "id bigint, date date, x double, y double")
+    first = make([(1, day, None, 1.0), (2, day, nan, None), (3, day, nan, 1.0), (4, day, 0.0, 1.0), (5, later, 1.0, 1.0), (6, later, 1.0, 1.0)])
+    second = make([(1, day, 1.0, None), (2, day, nan, None), (3, day, None, 1.0), (4, day, -0.0, 1.0), (4, day, 0.0, 1.0), (6, day, 1.0, 1.0), (7, None, 1.0, 1.0)])
+    got = compare_copies(first, second, str(tmp_path / "out")).collect()
+    assert_same_rows(got, [(day, 4, 5, 0, 0, 1, 2), (later, 2, 1, 1, 0, 0, 1), (None, 0, 1, 0, 1, 0, 0)])
+    stored = {r.id: r.kinds for r in spark.read.parquet(str(tmp_path / "out/differences")).collect()}
+    assert stored == {1: ["changed"], 3: ["changed"], 4: ["doubled"], 5: ["missing"], 6: ["changed"], 7: ["extra"]}
+    with pytest.raises(ValueError):
+        compare_copies(first, second.drop("y"), str(tmp_path / "other"))
+
+
 def test_late_share_counts_only_more_than_a_day(spark, raw):
     day = 1440
     samples = raw([(1, 1, at(0), None, None), (2, 1, at(0), None, None), (3, None, dt.datetime(1970, 1, 2), None, None), (4, 1, None, None, None), (5, 1, at(9 * day), None, None)])
