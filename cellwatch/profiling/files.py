@@ -9,6 +9,7 @@ whose footer cannot be read is reported as unreadable and the rest go on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,7 +51,7 @@ def _read_footer(path: str) -> tuple[bool, int | None, list[str] | None, int | N
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
     uri = uri.replace("s3a://", "s3://", 1)
-    fs, inner = pafs.FileSystem.from_uri(uri)
+    fs, inner = pafs.FileSystem.from_uri(quote(uri, safe="/:@"))
     with fs.open_input_file(inner) as handle:
         size = handle.size()
         # A file ends with its footer, the footer's length in four bytes, and a magic word.
@@ -79,7 +80,7 @@ def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parquet_footers(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """One row per ``*.parquet`` file under ``root``: path, length, readable, columns, column_names, rows."""
-    files = list_files(spark, root, pattern="*.parquet", recursive=recursive)
+    files = list_files(spark, root, pattern="*.parquet", recursive=recursive, empty=True)
     return files.mapInPandas(_footers, FOOTER_SCHEMA)
 
 

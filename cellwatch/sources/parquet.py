@@ -7,6 +7,9 @@ later are pushed into these scans by the optimizer.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,18 +57,25 @@ def scan_parquet_glob(
     return df
 
 
-def list_files(spark: SparkSession, root: str, pattern: str | None = None, recursive: bool = True) -> DataFrame:
+def list_files(spark: SparkSession, root: str, pattern: str | None = None, recursive: bool = True, empty: bool = False) -> DataFrame:
     """One row per file under ``root``: ``path`` (absolute URI) and ``length`` in bytes.
 
     Listing goes through the binary file source with only the path and length
-    selected, so file contents are never read.  Folders are not listed.
+    selected, so file contents are never read.  Folders are not listed, nor are
+    files without any content, unless ``empty`` is set.
     """
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(root).select("path", "length")
+    files = reader.load(root)
+    found = files.select("path", "length")
+    if not empty:
+        return found
+    # A scan skips empty files, but its listing, which the driver holds already, has them.
+    names = [(re.sub("^file:/+", "file:/", unquote(name)),) for name in files.inputFiles()]
+    return spark.createDataFrame(names, "path string").join(found, "path", "left").select("path", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
 
 
 def first_file_paths(spark: SparkSession, path: str, n: int | None, pattern: str = "*.parquet") -> list[str]:

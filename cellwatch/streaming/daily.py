@@ -35,6 +35,8 @@ from cellwatch.streaming.source import raw_sample_stream
 
 CHARGER_KEYS = ("date", "charger", "battery_state")
 LEVEL_KEYS = ("date", "battery_state")
+# A first run takes a long backlog in batches of so many files, so a stop repeats one of them at most.
+FILES_AT_ONCE = 1000
 
 
 def _phone_state(cleaned: DataFrame, keys: Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -89,7 +91,7 @@ def stream_battery_by_charger_daily(
     pattern: str = "*.parquet",
     available_now: bool = True,
     snapshot_every: int | None = 20,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Start the stream keeping the daily charger and battery state aggregate; read it with :func:`read_charger_daily_state`."""
     cleaned = clean_samples(raw_sample_stream(spark, source, pattern, max_files_per_trigger))
@@ -105,7 +107,7 @@ def stream_battery_level_daily(
     pattern: str = "*.parquet",
     available_now: bool = True,
     snapshot_every: int | None = 20,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Start the stream keeping the daily battery level aggregate; read it with :func:`read_level_daily_state`."""
     cleaned = clean_samples(raw_sample_stream(spark, source, pattern, max_files_per_trigger))

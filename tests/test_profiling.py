@@ -231,12 +231,13 @@ def test_damaged_footers_are_reported_and_the_rest_go_on(spark, tmp_path):
         "cut": whole[: len(whole) // 2], "empty": b"", "short": b"PAR1", "no-footer": whole[:-size - 8] + b"\xff" * size + whole[-8:],
         "long-footer": whole[:-8] + b"\xff\xff\xff\x7fPAR1", "text": b"not a Parquet file",
     }
+    (tmp_path / "t" / "named 100%25 é.parquet").write_bytes(whole)
     for name, content in damage.items():
         (tmp_path / "t" / f"{name}.parquet").write_bytes(content)
     rows = {r.file_name: r for r in PF.file_summary(spark, str(tmp_path / "t")).collect()}
     bad = {f"{name}.parquet" for name in damage}
     assert {name for name, r in rows.items() if not r.readable} == bad
-    assert [(r.columns, r.column_names, r.rows) for name, r in rows.items() if name not in bad] == [(1, ["id"], 5)]
+    assert [(r.columns, r.column_names, r.rows) for name, r in rows.items() if name not in bad] == [(1, ["id"], 5)] * 2
     assert all((rows[name].columns, rows[name].column_names, rows[name].rows) == (None, None, None) for name in bad)
 
 
