@@ -714,6 +714,11 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
+def _raw_samples(root: str) -> str:
+    """The raw sample table, one file or a folder of part files."""
+    return f"{root.rstrip('/')}/samples_raw.parquet"
+
+
 def streaming_clean_samples(spark: SparkSession, root: str) -> DataFrame:
     """Raw samples cleaned as a file stream into an appended Parquet table; the table after all input."""
     output, checkpoint = _stream_dirs(spark, "stream-clean")
@@ -727,9 +732,7 @@ STREAMING_CLEAN_SAMPLES_SQL = CLEAN_SAMPLES_SQL
 def streaming_battery_by_charger_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily charger aggregate kept by a stream over the raw samples; its state after all input."""
     output, checkpoint = _stream_dirs(spark, "stream-charger")
-    stream_daily.stream_battery_by_charger_daily(
-        spark, root, output, checkpoint, pattern="samples_raw.parquet"
-    ).awaitTermination()
+    stream_daily.stream_battery_by_charger_daily(spark, _raw_samples(root), output, checkpoint).awaitTermination()
     return stream_daily.read_charger_daily_state(spark, output)
 
 

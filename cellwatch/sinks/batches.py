@@ -99,3 +99,9 @@ def data_files(spark: SparkSession, dataset: str) -> bool:
 def dataset_exists(spark: SparkSession, dataset: str) -> bool:
     """True where ``dataset`` is a folder or file."""
     return _Files(spark, dataset).exists(dataset)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True where ``path`` is one file, not a folder."""
+    files = _Files(spark, path)
+    return files.exists(path) and files.fs.getFileStatus(files.path(path)).isFile()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from cellwatch import entrypoints as E
 from cellwatch import tables
 from cellwatch.operators.projection import clean_samples
 from cellwatch.plans.daily import battery_by_charger_daily, battery_level_daily
@@ -98,3 +99,18 @@ def test_restart_between_snapshot_and_commit(spark, root, tmp_path):
     SD.stream_battery_level_daily(spark, str(src), out, str(ckpt), snapshot_every=1).awaitTermination()
     expected = battery_level_daily(clean_samples(tables.samples_raw(spark, root)), ordered=False)
     assert_same_rows(SD.read_level_daily_state(spark, out).collect(), expected.collect())
+
+
+@pytest.fixture(scope="module")
+def folder_root(root, tmp_path_factory):
+    """The raw samples as a folder of part files instead of one file."""
+    top = tmp_path_factory.mktemp("tables")
+    folder = top / "samples_raw.parquet"
+    folder.mkdir()
+    for wave in split_files(root, folder, 2).values():
+        write_wave(wave)
+    return str(top)
+
+
+def test_charger_stream_reads_a_folder_of_part_files(spark, folder_root):
+    assert_same_rows(E.streaming_battery_by_charger_daily(spark, folder_root).collect(), E.battery_by_charger_daily(spark, folder_root).collect())
