@@ -742,9 +742,7 @@ STREAMING_BATTERY_BY_CHARGER_DAILY_SQL = daily.BATTERY_BY_CHARGER_DAILY_SQL
 def streaming_battery_level_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily level aggregate kept by a stream over the raw samples; its state after all input."""
     output, checkpoint = _stream_dirs(spark, "stream-level")
-    stream_daily.stream_battery_level_daily(
-        spark, root, output, checkpoint, pattern="samples_raw.parquet"
-    ).awaitTermination()
+    stream_daily.stream_battery_level_daily(spark, _raw_samples(root), output, checkpoint).awaitTermination()
     return stream_daily.read_level_daily_state(spark, output)
 
 

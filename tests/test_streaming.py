@@ -114,3 +114,7 @@ def folder_root(root, tmp_path_factory):
 
 def test_charger_stream_reads_a_folder_of_part_files(spark, folder_root):
     assert_same_rows(E.streaming_battery_by_charger_daily(spark, folder_root).collect(), E.battery_by_charger_daily(spark, folder_root).collect())
+
+
+def test_level_stream_reads_a_folder_of_part_files(spark, folder_root):
+    assert_same_rows(E.streaming_battery_level_daily(spark, folder_root).collect(), E.battery_level_daily(spark, folder_root).collect())
