@@ -722,7 +722,7 @@ def _raw_samples(root: str) -> str:
 def streaming_clean_samples(spark: SparkSession, root: str) -> DataFrame:
     """Raw samples cleaned as a file stream into an appended Parquet table; the table after all input."""
     output, checkpoint = _stream_dirs(spark, "stream-clean")
-    stream_clean.stream_clean_samples(spark, root, output, checkpoint, pattern="samples_raw.parquet").awaitTermination()
+    stream_clean.stream_clean_samples(spark, _raw_samples(root), output, checkpoint).awaitTermination()
     return spark.read.parquet(output).select(*CLEAN_SAMPLE_NAMES)
 
 

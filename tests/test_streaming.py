@@ -118,3 +118,7 @@ def test_charger_stream_reads_a_folder_of_part_files(spark, folder_root):
 
 def test_level_stream_reads_a_folder_of_part_files(spark, folder_root):
     assert_same_rows(E.streaming_battery_level_daily(spark, folder_root).collect(), E.battery_level_daily(spark, folder_root).collect())
+
+
+def test_cleaning_stream_reads_a_folder_of_part_files(spark, folder_root):
+    assert_same_rows(E.streaming_clean_samples(spark, folder_root).collect(), E.clean_samples(spark, folder_root).collect())
