@@ -33,6 +33,14 @@ def _rows_by_date(samples: DataFrame) -> dict:
     return {r["date"]: r["count"] for r in samples.groupBy("date").count().collect()}
 
 
+def _not_held(new: DataFrame, held: DataFrame) -> DataFrame:
+    """Each sample of ``new`` once, without those in ``held``.
+
+    Both steps match by id alone, so whole samples are shuffled once for the two.
+    """
+    return new.dropDuplicates(["id"]).join(held.select("id"), "id", "left_anti").select(*CLEAN_SAMPLE_NAMES)
+
+
 def merge_new_arrivals(delivery: DataFrame, table: str) -> DataFrame:
     """Add the raw samples of ``delivery`` that the table at ``table`` lacks, cleaned, each once.
 
@@ -46,8 +54,7 @@ def merge_new_arrivals(delivery: DataFrame, table: str) -> DataFrame:
     held, new = read_samples(spark, table), clean_samples(delivery)
     before = _rows_by_date(held)
     dates = [d for (d,) in new.select("date").distinct().collect() if d in before]
-    same_dates = held.where(F.col("date").isin(dates)).select("id", "date")
-    missing = new.dropDuplicates(["id"]).join(same_dates, ["id", "date"], "left_anti").select(*CLEAN_SAMPLE_NAMES)
+    missing = _not_held(new, held.where(F.col("date").isin(dates)))
 
     # Small dates share tasks; a date with most of the delivery is split over several.
     batch = stage_batch(missing.hint("rebalance", "date"), table, partition_by=["date"])

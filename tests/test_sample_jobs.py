@@ -8,6 +8,7 @@ import pytest
 
 from cellwatch import tables
 from cellwatch.jobs import compare_copies, quarantine_samples
+from cellwatch.jobs.merge import _not_held
 from cellwatch.operators.projection import clean_samples
 from cellwatch.plans.arrivals import late_arrival_share, phone_retention
 from cellwatch.plans.enriched import enrich_samples
@@ -15,6 +16,7 @@ from cellwatch.plans.phones import clean_devices
 from cellwatch.plans.sessions import charging_sessions
 from cellwatch.plans.state_hours import state_hours_daily
 from cellwatch.schemas import RAW_SAMPLE_NAMES, devices_schema, samples_raw_schema
+from cellwatch.session import session_conf
 from tests.conftest import assert_same_rows, data_root
 
 T0 = dt.datetime(2023, 5, 1, 23, 0)
@@ -174,3 +176,12 @@ def test_quarantine_fails_where_rows_are_missing(spark, raw, tmp_path, monkeypat
     monkeypatch.setattr("cellwatch.jobs.quarantine.check_samples", lambda raw, devices: raw.selectExpr("*", "'x' AS reasons").where("id > 1"))
     with pytest.raises(RuntimeError, match="0 passed and 1 quarantined rows of 2"):
         quarantine_samples(raw([(1, 1, at(0), None, None), (2, 1, at(0), None, None)]), phones(spark, []), str(tmp_path / "checked"))
+
+
+def test_merge_shuffles_whole_samples_once(spark, capsys):
+    samples = clean_samples(tables.samples_raw(spark, data_root("sf0.001")))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        _not_held(samples, samples.where("id % 2 = 0")).explain()
+    plan = capsys.readouterr().out
+    # One shuffle of the new samples and one of the ids held.
+    assert plan.count("Exchange hashpartitioning(") == 2
