@@ -188,3 +188,12 @@ def test_publish_new_files_is_idempotent_and_replaces_rewritten_source(spark, ro
     # A cap must not shorten a replacement.
     assert FS.publish_new_files(spark, str(src), dst, max_files=1) == 4
     assert spark.read.parquet(dst).count() == raw.num_rows
+
+
+def test_csv_files_have_a_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FS, "CSV_ROWS_PER_FILE", 10)
+    rows = spark.range(0, 25, numPartitions=1)
+    FS.export_csv(rows, str(tmp_path / "csv"))
+    lengths = sorted(len(p.read_text().splitlines()) - 1 for p in (tmp_path / "csv").glob("part-*.csv"))
+    assert lengths == [5, 10, 10]
+    assert_same_rows(FS.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect(), rows.collect())
