@@ -8,10 +8,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellwatch.llm import mixing, packing, quality, secret_scan, set_join, sharding, toxicity
+from cellwatch.llm import mixing, packing, quality, secret_scan, set_join, sharding, tokens, toxicity
+from cellwatch.llm.components import materialize
 from cellwatch.llm.tokens import tokenizer_file
 
 
@@ -207,6 +209,34 @@ def test_packing_round_trip(spark, odd_docs):
         assert sorted(parts) == [sum(n for o, n in parts.items() if o < offset) for offset in sorted(parts)]
 
 
+def test_word_store_keeps_recurring_words(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 100)
+    encoder, encoded = tokens.WordEncoder(tokenizer_file()), []
+    tokenizer = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Recorder()
+    for n in range(20):
+        text = "often seen, " + " ".join(f"once{n}x{i}" for i in range(30))
+        (ids,) = encoder.encode(pa.array([text]), end_id=2)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert len(encoder.known) <= 140
+    assert encoded.count("often") == encoded.count("seen") == 1
+
+
+def test_python_workers_get_few_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    found = materialize(spark.range(0, 1000, 1, 1).mapInArrow(sizes, "n long"), "batch-sizes", 300)
+    assert sorted(r["n"] for r in found.collect()) == [100, 300, 300, 300]
+
+
 def test_secrets(spark, odd_docs):
     # The credentials are made up for this test.
     text = 'é Password = "hunter22x9" AKIA' + "A1B2C3D4E5F6G7H8 token=short pwd: Zr7!kq9$Lw2m pwd: changeme123 " + "0af1" * 9
